@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.text import _col, missing_to_null, strip_whitespace
+from starloom.functions.text import _col, missing_to_null, strip_spaces, strip_whitespace
 
 # Accepted order-date forms: (pattern, index of year, month, day, hour, minute, second).
 # Month and day may be padded or not.
@@ -53,7 +53,7 @@ def lenient_timestamp(c: Column | str) -> Column:
 
 def strict_timestamp(c: Column | str) -> Column:
     """Strict order-date rule: trim spaces, then only ``M/d/yyyy H:mm``; else null."""
-    return strict_form(F.trim(_col(c)))
+    return strict_form(strip_spaces(c))
 
 
 def date_key(d: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ from starloom.schemas import NULL_TOKENS, UNKNOWN
 WHITESPACE_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
+# Space characters removed by the strict trim: the Unicode space separators
+# (general category Zs: space, no-break space, the U+2000..U+200A spaces,
+# U+202F, U+205F, U+3000). Tabs and line breaks are not spaces and stay.
+SPACE_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if unicodedata.category(ch) == "Zs")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -43,7 +51,12 @@ def fill_and_strip(c: Column | str, fill: str = UNKNOWN) -> Column:
     return strip_whitespace(F.coalesce(missing_to_null(c), F.lit(fill)))
 
 
+def strip_spaces(c: Column | str) -> Column:
+    """Remove leading and trailing space characters (Unicode spaces; tabs stay)."""
+    return F.btrim(_col(c), F.lit(SPACE_CHARS))
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Strict text form: trim spaces only (tabs stay), then empty becomes null."""
-    t = F.trim(_col(c))
+    t = strip_spaces(c)
     return F.when(t != F.lit(""), t)

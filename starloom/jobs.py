@@ -216,3 +216,115 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         store.load(raw.where(F.col("batch_id") <= mid))
     store.load(raw)
     return lenient.surrogate_key_rows(store.star())
+
+
+# -- strict (staged) load -------------------------------------------------------
+
+
+def staged_inputs(spark: SparkSession, data_dir: str):
+    return (
+        read_source(spark, data_dir, "stg_ventas"),
+        read_source(spark, data_dir, "stg_clientes"),
+        read_source(spark, data_dir, "stg_regiones"),
+    )
+
+
+def staged_star(spark: SparkSession, data_dir: str):
+    from starloom.plans import staged
+
+    return staged.staged_star(*staged_inputs(spark, data_dir))
+
+
+def staged_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the five strict star tables after every revision and delivery."""
+    return staged_star(spark, data_dir).star.row_counts()
+
+
+def staged_delivery_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, every check it fails (accepted deliveries have no rows)."""
+    from starloom.plans import staged
+
+    ventas, clientes, _ = staged_inputs(spark, data_dir)
+    return staged.delivery_checks(ventas, clientes).checks
+
+
+def staged_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starloom.plans import staged
+
+    ventas, clientes, regiones = staged_inputs(spark, data_dir)
+    return staged.delivery_summary(ventas, clientes, staged.staged_star(ventas, clientes, regiones))
+
+
+def staged_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staged_star(spark, data_dir).star.dim_cliente
+
+
+def staged_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starloom.plans import staged
+
+    regiones = read_source(spark, data_dir, "stg_regiones")
+    return staged.country_dimension(staged.country_log(regiones)).drop("pais_key")
+
+
+def staged_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staged_star(spark, data_dir).star.dim_producto.drop("producto_key")
+
+
+def staged_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staged_star(spark, data_dir).star.dim_fecha.drop("delivery_id")
+
+
+def staged_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starloom.plans import staged
+
+    return staged.staged_fact_rows(staged_star(spark, data_dir).star)
+
+
+def region_revision_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starloom.plans import staged
+
+    return staged.region_revision_outcomes(read_source(spark, data_dir, "stg_regiones"))
+
+
+def customer_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starloom.plans import staged
+
+    return staged.customer_attribute_changes(staged_star(spark, data_dir))
+
+
+def staged_productline_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starloom.plans import staged
+
+    return staged.productline_totals(staged_star(spark, data_dir).star)
+
+
+def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starloom.plans import staged
+
+    return staged.sales_by_region(staged_star(spark, data_dir).star)
+
+
+def unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starloom.plans import staged
+
+    ventas, _, regiones = staged_inputs(spark, data_dir)
+    return staged.unmatched_countries(ventas, regiones)
+
+
+def customer_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starloom.plans import staged
+
+    return staged.customer_id_collisions(read_source(spark, data_dir, "stg_clientes"))
+
+
+def loader_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and sales per product line from the lenient star and from the strict star."""
+    from pyspark.sql import functions as F
+
+    lenient_rows = productline_report(spark, data_dir).select(
+        F.lit("lenient").alias("loader"), "productline", "order_lines", "total_sales"
+    )
+    strict_rows = staged_productline_report(spark, data_dir).select(
+        F.lit("strict").alias("loader"), "productline", "order_lines", "total_sales"
+    )
+    return lenient_rows.unionByName(strict_rows)
