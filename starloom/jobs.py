@@ -328,3 +328,119 @@ def loader_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("strict").alias("loader"), "productline", "order_lines", "total_sales"
     )
     return lenient_rows.unionByName(strict_rows)
+
+
+# -- diagnostics and raw profiles -------------------------------------------------
+
+
+def _diag():
+    from starloom.plans import diagnostics
+
+    return diagnostics
+
+
+def order_date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().order_date_parsing(raw_sales(spark, data_dir), read_source(spark, data_dir, "stg_ventas"))
+
+
+def measure_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().measure_coercion(raw_sales(spark, data_dir))
+
+
+def text_trim_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().text_trim_forms(raw_sales(spark, data_dir))
+
+
+def grains_lost_to_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().grains_lost_to_bad_dates(raw_sales(spark, data_dir))
+
+
+def product_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().product_attribute_conflicts(raw_sales(spark, data_dir))
+
+
+def resent_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().resent_line_changes(raw_sales(spark, data_dir))
+
+
+def country_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().country_case_variants(raw_sales(spark, data_dir))
+
+
+def raw_eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row profile of the raw fields, also written as a CSV report with header."""
+    from starloom.sources.files import write_csv
+
+    report = _diag().raw_eda_summary(raw_sales(spark, data_dir)).checkpoint(eager=True)
+    write_csv(report.coalesce(1), wh.new_work_dir(spark, "eda-report"))
+    return report
+
+
+def raw_sales_by_productline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sales per product line as written, also written as a CSV report (overwriting)."""
+    from starloom.sources.files import write_csv
+
+    report = _diag().raw_sales_by_productline(raw_sales(spark, data_dir)).checkpoint(eager=True)
+    write_csv(report.coalesce(1), wh.new_work_dir(spark, "productline-report"))
+    return report
+
+
+def raw_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().raw_sales_totals(raw_sales(spark, data_dir))
+
+
+def raw_rows_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().raw_rows_by_country(raw_sales(spark, data_dir))
+
+
+def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().raw_null_profile(raw_sales(spark, data_dir))
+
+
+def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().sales_reconciliation(raw_sales(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().late_arrival_report(raw_sales(spark, data_dir))
+
+
+def customer_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().customer_variant_groups(raw_sales(spark, data_dir))
+
+
+# -- exports, stage copies, database round trip, whole job -------------------------
+
+
+def clean_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean sales table as UTF-8 CSV with header; return its location and row count."""
+    from starloom.plans import etl
+
+    return etl.export_clean(spark, clean_sales(spark, data_dir), wh.new_work_dir(spark, "clean-export"))
+
+
+def run_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw file (run): row counts of the stored raw and transformed stage copies."""
+    from starloom.plans import etl
+
+    return etl.run_stages(spark, raw_sales(spark, data_dir), wh.new_work_dir(spark, "runs"))
+
+
+def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract, clean, load batch by batch and export; return post-load table row counts."""
+    from starloom.plans import etl
+
+    return etl.end_to_end(spark, raw_sales(spark, data_dir), wh.new_work_dir(spark, "etl"))
+
+
+def jdbc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the lenient star to an in-process database and read facts back by a query there."""
+    import uuid
+
+    from starloom.sources import jdbc
+
+    url = f"jdbc:derby:memory:starloom_{uuid.uuid4().hex[:8]};create=true"
+    star = lenient_star(spark, data_dir)
+    jdbc.append_star(star, url, driver=jdbc.DERBY_DRIVER)
+    jdbc.append_star(star, url, driver=jdbc.DERBY_DRIVER)
+    return jdbc.facts_with_products(spark, url, driver=jdbc.DERBY_DRIVER)
