@@ -444,3 +444,27 @@ def jdbc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     jdbc.append_star(star, url, driver=jdbc.DERBY_DRIVER)
     jdbc.append_star(star, url, driver=jdbc.DERBY_DRIVER)
     return jdbc.facts_with_products(spark, url, driver=jdbc.DERBY_DRIVER)
+
+
+# -- analytics --------------------------------------------------------------------
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means segments of customers by recency, frequency and monetary value."""
+    from starloom.plans import analytics
+
+    return analytics.customer_segments(lenient_star(spark, data_dir))
+
+
+def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales forecast per product line for the next three months."""
+    from starloom.plans import analytics
+
+    return analytics.monthly_sales_forecast(lenient_star(spark, data_dir))
+
+
+def dealsize_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of a deal-size classifier trained on the stored facts."""
+    from starloom.plans import analytics
+
+    return analytics.dealsize_classifier(lenient_star(spark, data_dir))
