@@ -159,7 +159,8 @@ def stored_fact_rows(star: Star) -> DataFrame:
 def quarantine_rows(raw: DataFrame, violations: DataFrame) -> DataFrame:
     """Every distinct raw line of a rejected file, with the sorted checks the file fails."""
     reasons = violations.groupBy("batch_id").agg(F.sort_array(F.collect_set("check")).alias("reasons"))
-    lines = raw.select("batch_id", "line_no", "source_file", *RAW_FIELDS).distinct()
+    # Rows sharing (batch_id, line_no) are copies of one line, so one survivor per pair.
+    lines = raw.select("batch_id", "line_no", "source_file").dropDuplicates(["batch_id", "line_no"])
     return lines.join(reasons, "batch_id").select("batch_id", "line_no", "source_file", "reasons")
 
 
