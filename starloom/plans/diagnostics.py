@@ -247,7 +247,7 @@ def late_arrival_report(raw: DataFrame, late_days: int = 30) -> DataFrame:
     reduced to a histogram of lag values, and a running count over that small
     histogram finds the middle value.
     """
-    lines = raw.dropDuplicates(["batch_id", "line_no"])
+    lines = raw.select("batch_id", "line_no", "orderdate", "landed_at").dropDuplicates(["batch_id", "line_no"])
     ts = lenient_timestamp("orderdate")
     micros = F.expr("timestampdiff(MICROSECOND, _ts, _landed)")
     dated = lines.select(ts.alias("_ts"), F.col("landed_at").cast("timestamp_ntz").alias("_landed")).where(
