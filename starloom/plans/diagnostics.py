@@ -23,8 +23,10 @@ from starloom.functions.numbers import (
 )
 from starloom.functions.text import blank_to_null, fill_and_strip, is_missing, missing_to_null, strip_whitespace
 from starloom.operators.clean import clean_rows, with_grain
+from starloom.operators.components import connected_components
 from starloom.plans.lenient import lenient_step
 from starloom.schemas import LENIENT_TEXT_COLUMNS, RAW_FIELDS
+from starloom.sources.warehouse import stored
 
 NUMERIC_FIELDS = ("quantityordered", "priceeach", "sales", "msrp")
 
@@ -280,38 +282,22 @@ def late_arrival_report(raw: DataFrame, late_days: int = 30) -> DataFrame:
     )
 
 
-def customer_variant_groups(raw: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def customer_variant_groups(raw: DataFrame) -> DataFrame:
     """Customer keys linked by a shared phone, directly or through a chain (connected components).
 
-    Labels propagate on the customer-phone graph: each phone takes the
-    smallest label of its customers, each customer the smallest label of its
-    phones, until no label changes. Each round is two aggregates and two
-    joins over the edge list, checkpointed to keep the plan small; the number
-    of rounds grows with the longest chain, not with the data.
+    Every customer of a phone is linked to the smallest customer key of that
+    phone, which keeps the edge list as long as the customer-phone list.
     """
     clean = clean_rows(raw, keep=("phone",))
     phone = strip_whitespace(missing_to_null("phone"))
-    customers = clean.select(F.col("customer_id")).distinct()
-    edges = (
-        clean.select("customer_id", phone.alias("phone"))
-        .where(F.col("phone").isNotNull() & (F.col("phone") != ""))
-        .distinct()
-        .checkpoint(eager=True)
+    pairs = stored(clean.select("customer_id", phone.alias("phone")).distinct(), "customer-phones")
+    owned = pairs.where(F.col("phone") != "")
+    first = owned.groupBy("phone").agg(F.min("customer_id").alias("_first"))
+    groups = connected_components(owned.join(first, "phone"), "customer_id", "_first")
+    labels = (
+        pairs.select("customer_id").distinct()
+        .join(groups.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .select("customer_id", F.coalesce("component", "customer_id").alias("group_id"))
     )
-    labels = customers.select("customer_id", F.col("customer_id").alias("group_id")).checkpoint(eager=True)
-    rounds = 0
-    while True:
-        phone_label = edges.join(labels, "customer_id").groupBy("phone").agg(F.min("group_id").alias("_pl"))
-        proposal = edges.join(phone_label, "phone").groupBy("customer_id").agg(F.min("_pl").alias("_cl"))
-        updated = labels.join(proposal, "customer_id", "left").select(
-            "customer_id",
-            F.least(F.col("group_id"), F.coalesce(F.col("_cl"), F.col("group_id"))).alias("group_id"),
-            (F.col("_cl") < F.col("group_id")).alias("_changed"),
-        ).checkpoint(eager=True)
-        rounds += 1
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed or (max_rounds is not None and rounds >= max_rounds):
-            break
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
