@@ -59,13 +59,16 @@ def _hashed(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
-def landmarks(hashed: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the landmark phrases of all windows of ``window`` words."""
+def landmarks(hashed: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Landmark phrases of all windows of ``window`` words: first window of each, place, and hash.
+
+    Successive windows share a landmark; together they are a segment.
+    """
     phrases = window_hashes(hashed, PHRASE)
     inside = window - PHRASE + 1
     lowest = np.lib.stride_tricks.sliding_window_view(phrases, inside).argmin(axis=1) + np.arange(len(hashed) - window + 1)
-    places = lowest[np.concatenate(([True], lowest[1:] != lowest[:-1]))]
-    return places, phrases[places]
+    first = np.flatnonzero(np.concatenate(([True], lowest[1:] != lowest[:-1])))
+    return first, lowest[first], phrases[lowest[first]]
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -78,7 +81,7 @@ def _recurring_table(docs: DataFrame, window: int) -> np.ndarray:
     def row(text):
         words = (text or "").encode().split()
         if len(words) >= window:
-            yield from ((h,) for h in landmarks(_hashed(words), window)[1].view(np.int64).tolist())
+            yield from ((h,) for h in landmarks(_hashed(words), window)[2].view(np.int64).tolist())
 
     counts = map_rows(docs, row, "phrase long").groupBy("phrase").agg(F.count(F.lit(1)).alias("n"))
     slot = F.shiftrightunsigned("phrase", 1).bitwiseAND(F.lit(TABLE_BITS - 1))
@@ -91,50 +94,55 @@ def _recurring_table(docs: DataFrame, window: int) -> np.ndarray:
     return table
 
 
-def _repeat_candidates(table, window: int):
-    """Windows that hold a recurring phrase: ``(hash, id, text_hash, start)``, one batch for each shard of documents."""
+def _segments(table, window: int):
+    """Segments whose landmark recurs: ``(segment, id, text_hash, start, windows)``.
 
-    def shard(documents: list[tuple]) -> tuple:
+    ``windows`` has the hash of each window of the segment. These overlap, so
+    the first, the last and their number tell the segment's words; ``segment``
+    is a hash of the three.
+    """
+
+    def shard(documents: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
         automaton, read = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), []
         for key, text_hash, text in documents:
             words = text.split()
             hashed = _hashed(words)
-            places, phrases = landmarks(hashed, window)
+            first, places, phrases = landmarks(hashed, window)
             slots = _slot(phrases)
             known = (table.value[slots >> np.uint64(5)] >> (slots & np.uint64(31)).astype(np.uint32)) & np.uint32(1)
             for p in places[known == 1].tolist():
                 automaton.add_word(" " + b" ".join(words[p : p + PHRASE]).decode() + " ")
-            read.append((key, text_hash, words, hashed))
-        columns: list[list] = [[], [], [], []]
+            read.append((key, text_hash, words, hashed, first, places))
+        keys, columns = [], [[np.empty(0, t)] for t in (np.int64, np.int64, np.int32, np.int32, np.int64)]
         if len(automaton):
             automaton.make_automaton()
-            for key, text_hash, words, hashed in read:
-                line = " " + b" ".join(words).decode() + " "
-                ends = np.fromiter((end for end, _ in automaton.iter(line)), dtype=np.int64)
-                if not len(ends):
-                    continue
-                spaces = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), dtype="<u4") == 32)
-                first = np.searchsorted(spaces, ends) - PHRASE  # word at which the phrase starts
-                near = np.zeros(len(words) + window + 1, dtype=np.int32)
-                np.add.at(near, np.maximum(first - (window - PHRASE), 0), 1)
-                np.add.at(near, first + 1, -1)
-                starts = np.flatnonzero(near.cumsum()[: len(words) - window + 1] > 0)
-                columns[0].append(window_hashes(hashed, window)[starts].view(np.int64))
-                columns[1] += [key] * len(starts)
-                columns[2].append(np.full(len(starts), text_hash))
-                columns[3].append(starts.astype(np.int32))
-        joined = [np.concatenate(c) if c else np.empty(0, t) for c, t in ((columns[0], np.int64), (columns[2], np.int64), (columns[3], np.int32))]
-        return joined[0], columns[1], joined[1], joined[2]
+        for key, text_hash, words, hashed, first, places in read if len(automaton) else ():
+            line = " " + b" ".join(words).decode() + " "
+            ends = np.fromiter((end for end, _ in automaton.iter(line)), dtype=np.int64)
+            spaces = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), dtype="<u4") == 32)
+            found = np.isin(places, np.searchsorted(spaces, ends) - PHRASE)
+            if found.any():
+                hashes = window_hashes(hashed, window)
+                sizes = np.diff(first, append=len(hashes))
+                last = hashes[first + sizes - 1]
+                segment = (hashes[first] * np.uint64(_BASE) ^ last) * np.uint64(_BASE) + sizes.astype(np.uint64)
+                keys += [key] * int(found.sum())
+                parts = (
+                    segment[found].view(np.int64), np.full(int(found.sum()), text_hash), first[found], sizes[found],
+                    hashes[np.repeat(found, sizes)].view(np.int64),
+                )
+                for column, part in zip(columns, parts):
+                    column.append(part)
+        segment, text_hash, start, size, hashes = (np.concatenate(c) for c in columns)
+        offsets = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
+        arrays = [
+            pa.array(segment), pa.array(keys, id_type), pa.array(text_hash), pa.array(start.astype(np.int32)),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes)),
+        ]
+        return pa.RecordBatch.from_arrays(arrays, names=["segment", "id", "text_hash", "start", "windows"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, chars = [], 0
-
-        def found() -> pa.RecordBatch:
-            hashes, keys, text_hashes, starts = shard(waiting)
-            arrays = [pa.array(hashes), pa.array(keys, id_type), pa.array(text_hashes), pa.array(starts)]
-            return pa.RecordBatch.from_arrays(arrays, names=["hash", "id", "text_hash", "start"])
-
-        id_type = None
         for batch in batches:
             id_type = batch.column(0).type
             for key, text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -143,10 +151,10 @@ def _repeat_candidates(table, window: int):
                     waiting.append((key, text_hash, data))
                     chars += len(data)
                 if chars >= SHARD_CHARS:
-                    yield found()
+                    yield shard(waiting, id_type)
                     waiting, chars = [], 0
         if waiting:
-            yield found()
+            yield shard(waiting, id_type)
 
     return run
 
@@ -165,31 +173,50 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     table = docs.sparkSession.sparkContext.broadcast(_recurring_table(docs.select(text_col), window))
     id_type = docs.schema[id_col].dataType.simpleString()
     read = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    windows = stored(
-        read.mapInArrow(_repeat_candidates(table, window), f"hash long, id {id_type}, text_hash long, start int"),
-        "passages-windows",
+    found = stored(
+        read.mapInArrow(
+            _segments(table, window), f"segment long, id {id_type}, text_hash long, start int, windows array<long>"
+        ),
+        "passages-segments",
     )
     place = F.struct("id", "text_hash", "start")
-    first = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = windows.join(first.select("hash", "first"), "hash").where(F.col("first") < place)
+    # A segment seen before repeats as a whole. Only the first of its kind is compared window by window.
+    firsts = stored(
+        found.groupBy("segment").agg(F.min(F.struct("id", "text_hash", "start", "windows")).alias("first"))
+        .select("segment", "first.*"),
+        "passages-firsts",
+    )
+    known = firsts.select("segment", place.alias("first"))
+    whole = (
+        found.select("segment", "id", "text_hash", "start", F.size("windows").alias("n"))
+        .join(known, "segment").where(F.col("first") < place)
+        .select("id", "text_hash", "start", "n")
+    )
+    windows = firsts.select("id", "text_hash", "start", F.posexplode("windows").alias("at", "hash")).select(
+        "hash", "id", "text_hash", (F.col("start") + F.col("at")).alias("start")
+    )
+    earliest = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    earliest = stored(earliest.where("first < last").select("hash", "first"), "passages-repeated")
+    single = windows.join(earliest, "hash").where(F.col("first") < place).select("id", "text_hash", "start", F.lit(1).alias("n"))
     repeats = stored(
-        later.groupBy(F.struct("id", "text_hash").alias("_key")).agg(F.collect_set("start").alias("_starts")),
+        whole.unionByName(single).groupBy(F.struct("id", "text_hash").alias("_key"))
+        .agg(F.collect_list("start").alias("_starts"), F.collect_list("n").alias("_sizes")),
         "passages-repeats",
     )
 
-    def cut(key, text_hash, text, starts):
+    def cut(key, text_hash, text, starts, sizes):
         words = (text or "").encode().split()
         kept = words
         if starts:
             gone = np.zeros(len(words) + 1, dtype=np.int32)
             np.add.at(gone, starts, 1)
-            np.add.at(gone, np.asarray(starts) + window, -1)
+            np.add.at(gone, np.asarray(starts) + np.asarray(sizes) + window - 1, -1)
             kept = [w for w, n in zip(words, gone.cumsum().tolist()) if not n]
         line = b" ".join(kept)
         yield key, text_hash, len(words), len(words) - len(kept), line.decode(), hashlib.sha256(line).hexdigest()
 
     joined = keyed(docs, id_col, text_col).join(repeats, "_key", "left")
     return map_rows(
-        joined.select("_key.id", "_key.text_hash", F.col("_doc")[text_col].alias("text"), "_starts"), cut,
+        joined.select("_key.id", "_key.text_hash", F.col("_doc")[text_col].alias("text"), "_starts", "_sizes"), cut,
         f"id {id_type}, text_hash long, n_words long, n_removed long, kept string, kept_sha256 string", at_once=1000,
     )
