@@ -14,10 +14,10 @@ from starloom.functions.text import _col, missing_to_null, strip_spaces, strip_w
 
 # Accepted order-date forms: (pattern, index of year, month, day, hour, minute, second).
 # Month and day may be padded or not.
-_US_DATETIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"  # M/d/yyyy H:mm
-_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"  # M/d/yyyy
-_ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"  # yyyy-MM-dd
-_ISO_DATETIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+_US_DATETIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"  # M/d/yyyy H:mm
+_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"  # M/d/yyyy
+_ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"  # yyyy-MM-dd
+_ISO_DATETIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _build(t: Column, pattern: str, y: int, m: int, d: int, h=None, mi=None, s=None) -> Column:

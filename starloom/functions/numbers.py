@@ -9,10 +9,10 @@ from starloom.functions.text import _col, missing_to_null, strip_whitespace
 
 # A plain decimal number: optional sign, digits, optional fraction.
 # No exponent, currency sign or thousands separator.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # A plain integer after trimming.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def is_plain_number(c: Column | str) -> Column:
@@ -59,6 +59,13 @@ def grain_number(c: Column | str) -> Column:
     return F.when(t.rlike(PLAIN_INTEGER), F.coalesce(as_long, F.lit(-(2**63)).cast("bigint")))
 
 
+def wide_integer(c: Column | str) -> Column:
+    """The digits of an integer too long for 64 bits, without leading zeros or a plus sign; else null."""
+    t = strip_whitespace(missing_to_null(c))
+    digits = F.regexp_replace(t, r"^(?:\+|(-))?0*", "$1")
+    return F.when(t.rlike(PLAIN_INTEGER) & t.try_cast("bigint").isNull(), digits)
+
+
 def strict_int(c: Column | str) -> Column:
     """Strict integer: blank is null, and malformed text is null too.
 

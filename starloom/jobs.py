@@ -446,6 +446,15 @@ def jdbc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return jdbc.facts_with_products(spark, url, driver=jdbc.DERBY_DRIVER)
 
 
+def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared sales file of every raw line, with region and customer match flags."""
+    from starloom.plans import enrich
+
+    return enrich.enrich_sales(
+        raw_sales(spark, data_dir), read_source(spark, data_dir, "stg_regiones"), read_source(spark, data_dir, "stg_clientes")
+    )
+
+
 # -- analytics --------------------------------------------------------------------
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import lenient_timestamp
-from starloom.functions.numbers import grain_number, lenient_double, lenient_int
+from starloom.functions.numbers import grain_number, lenient_double, lenient_int, wide_integer
 from starloom.functions.text import fill_and_strip, missing_to_null
 from starloom.schemas import CLEAN_COLUMNS, LENIENT_TEXT_COLUMNS, REQUIRED_COLUMNS
 
@@ -50,23 +50,28 @@ def conform_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def with_grain(df: DataFrame) -> DataFrame:
-    """Add ``_on`` and ``_oln``: the grain parts read as whole numbers (nulls when missing)."""
-    return df.withColumns(
-        {"_on": grain_number("ordernumber"), "_oln": grain_number("orderlinenumber")}
-    )
+    """Add ``_on`` and ``_oln``: the grain parts read as whole numbers (nulls when missing).
+
+    ``_wide`` tells parts apart that are too long for 64 bits.
+    """
+    return df.withColumns({
+        "_on": grain_number("ordernumber"),
+        "_oln": grain_number("orderlinenumber"),
+        "_wide": F.struct(wide_integer("ordernumber").alias("on"), wide_integer("orderlinenumber").alias("oln")),
+    })
 
 
 def first_per_grain(df: DataFrame, per_batch: bool = False) -> DataFrame:
     """Keep the first row per grain in file order; null grain parts compare equal.
 
-    Expects ``_on``/``_oln`` from :func:`with_grain` and ``batch_id``/``line_no``.
+    Expects ``_on``, ``_oln`` and ``_wide`` from :func:`with_grain` and ``batch_id``/``line_no``.
     This is a window with ``row_number() == 1``, which Spark plans with a
     partial group limit before the shuffle, so each task ships at most one row
     per grain.
     """
-    keys = ["_on", "_oln"] + (["batch_id"] if per_batch else [])
+    keys = ["_on", "_oln", "_wide"] + (["batch_id"] if per_batch else [])
     w = Window.partitionBy(*keys).orderBy("batch_id", "line_no")
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_wide")
 
 
 def dedup_keep_first(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ which fits them with distributed passes over the feature rows.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -39,15 +38,10 @@ def customer_segments(star: Star, k: int = 4, seed: int = 7) -> DataFrame:
             "_m": F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))),
         }
     )
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-            KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment"),
-        ]
-    )
-    model = pipeline.fit(rfm)
-    return model.transform(rfm).select("cliente_id", "recency_days", "frequency", "monetary", "segment")
+    raw = VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw").transform(rfm)
+    scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(raw).transform(raw)
+    model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment").fit(scaled)
+    return model.transform(scaled).select("cliente_id", "recency_days", "frequency", "monetary", "segment")
 
 
 def monthly_sales_forecast(star: Star, horizon: int = 3) -> DataFrame:
@@ -100,19 +94,19 @@ def dealsize_classifier(star: Star, seed: int = 11) -> DataFrame:
         F.log1p(F.abs(F.coalesce(F.col("priceeach"), F.lit(0)).cast("double"))).alias("_p"),
         F.coalesce("productline", F.lit("UNKNOWN")).alias("_line"),
         (F.abs(F.xxhash64("ordernumber", "orderlinenumber")) % 5 == 0).alias("_test"),
-    )
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="dealsize", outputCol="label", handleInvalid="keep"),
-            StringIndexer(inputCol="_line", outputCol="_line_i", handleInvalid="keep"),
-            OneHotEncoder(inputCol="_line_i", outputCol="_line_v"),
-            VectorAssembler(inputCols=["_q", "_p", "_line_v"], outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.001),
-        ]
-    )
-    model = pipeline.fit(rows.where(~F.col("_test")))
-    scored = model.transform(rows.where(F.col("_test")))
-    labels = model.stages[0].labels
+    ).where("dealsize <> 'UNKNOWN'")
+    fitted = []
+    train, test = rows.where(~F.col("_test")), rows.where(F.col("_test"))
+    for step in (
+        StringIndexer(inputCol="dealsize", outputCol="label", handleInvalid="keep"),
+        StringIndexer(inputCol="_line", outputCol="_line_i", handleInvalid="keep"),
+        OneHotEncoder(inputCol="_line_i", outputCol="_line_v"),
+        VectorAssembler(inputCols=["_q", "_p", "_line_v"], outputCol="features"),
+        LogisticRegression(maxIter=50, regParam=0.001),
+    ):
+        fitted.append(step.fit(train) if hasattr(step, "fit") else step)
+        train, test = fitted[-1].transform(train), fitted[-1].transform(test)
+    scored, labels = test, fitted[0].labels
     mapping = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(float(i)), F.lit(lab))])
     per = scored.select(
         "dealsize", mapping[F.col("prediction")].alias("predicted"),

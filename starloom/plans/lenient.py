@@ -282,7 +282,6 @@ class LenientWarehouse:
         lineage_rows = Star(**{n: stored.table(n).join(in_step, LINEAGE, "left_semi") for n in STAR_TABLES})
         counts = batch_counts(raw, clean, step.violations, lineage_rows)
         wh.append(insert_if_absent(counts, self.ledger(), ["batch_id"]), self.ledger_path)
-        spark.catalog.clearCache()
 
 
 def surrogate_key_rows(star: Star) -> DataFrame:
