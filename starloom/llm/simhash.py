@@ -206,10 +206,16 @@ def keep_first(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_
     Of several rows with that id, the one with the smallest text hash stays.
     Where a group has no id at all, one row of each fingerprint stays.
     """
-    kept = groups.where(F.col("id").eqNullSafe(F.col("component_id")))
-    nameless = F.when(F.isnull("component_id"), F.col("fingerprint"))
-    kept = kept.groupBy("component_id", nameless).agg(F.min("text_hash").alias("text_hash"))
-    kept = stored(kept.select(F.struct(F.col("component_id").alias("id"), "text_hash").alias("_key")), "simhash-kept")
-    found = keyed(docs, id_col, text_col).join(kept, "_key", "left_semi")
+    heads = groups.where(F.col("id").eqNullSafe(F.col("component_id")))
+    nameless = F.when(F.isnull("component_id"), F.col("fingerprint")).alias("nameless")
+    rows = heads.groupBy("component_id", nameless, "text_hash").agg(F.count(F.lit(1)).alias("n"))
+    kept = rows.groupBy("component_id", "nameless").agg(F.min(F.struct("text_hash", "n")).alias("row"))
+    key = F.struct(F.col("component_id").alias("id"), F.col("row.text_hash").alias("text_hash"))
+    kept = stored(kept.select(key.alias("_key"), F.col("row.n").alias("_n")), "simhash-kept")
+    found = keyed(docs, id_col, text_col).join(kept, "_key")
+    if kept.where("_n > 1").isEmpty():
+        return found.select("_doc.*")
+    # Only rows that are repeated in full need another shuffle, to leave one of each.
     nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    return found.withColumn("_nth", nth).where("_nth = 1").select("_doc.*")
+    repeated = found.where("_n > 1").withColumn("_nth", nth).where("_nth = 1")
+    return found.where("_n = 1").select("_doc.*").unionAll(repeated.select("_doc.*"))
