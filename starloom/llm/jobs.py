@@ -18,9 +18,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_model() -> bytes:
-    """The byte-pair model in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+def tokenizer_model(folder: str | None = None) -> bytes:
+    """The byte-pair model in ``folder``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         return file.read()
 
 
