@@ -38,8 +38,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
             F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ","
         )
 
+    found_kinds = F.col("base")["kind"]
     counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+        (F.size(found_kinds) - F.size(F.array_remove(found_kinds, k))).cast("long").alias(f"n_{name}")
         for k, name in enumerate(pii.KINDS)
     ]
     return found.select(
