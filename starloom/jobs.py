@@ -111,6 +111,14 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_order_history(lenient_star(spark, data_dir))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_retention(lenient_star(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.products_bought_together(lenient_star(spark, data_dir))
+
+
 def customer_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten customers by sales within each country."""
     return reports.customer_sales_ranking(lenient_star(spark, data_dir), k=10)
@@ -363,6 +371,10 @@ def resent_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _diag().resent_line_changes(raw_sales(spark, data_dir))
 
 
+def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _diag().order_line_history(raw_sales(spark, data_dir))
+
+
 def country_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return _diag().country_case_variants(raw_sales(spark, data_dir))
 

@@ -17,6 +17,7 @@ from starloom.functions.dates import lenient_timestamp, strict_timestamp
 from starloom.functions.numbers import (
     is_plain_number,
     lenient_double,
+    lenient_int,
     lenient_long,
     money,
     parse_plain_double,
@@ -107,31 +108,65 @@ def product_attribute_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_count(c: Column) -> Column:
-    """Distinct values including null as a value of its own."""
-    return F.count_distinct(F.struct(c.alias("v")))
+def _changes(*columns: Column) -> Column:
+    """Whether the group's rows differ in any of ``columns``; null is a value of its own.
+
+    A minimum and a maximum are combined on each task before the shuffle,
+    which a count of distinct values is not.
+    """
+    value = F.struct(*[c.alias(f"v{k}") for k, c in enumerate(columns)])
+    return ~F.min(value).eqNullSafe(F.max(value))
 
 
 def resent_line_changes(raw: DataFrame) -> DataFrame:
     """Order lines re-sent in two or more files with different text in any field."""
-    lines = raw.dropDuplicates(["batch_id", "line_no"])
-    g = with_grain(lines.select("batch_id", *RAW_FIELDS))
+    g = with_grain(raw.select("batch_id", *RAW_FIELDS))
     per = g.groupBy("_on", "_oln").agg(
-        F.count_distinct("batch_id").alias("files"),
+        F.size(F.collect_set("batch_id")).cast("bigint").alias("files"),
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),
-        F.count_distinct(F.struct(*RAW_FIELDS)).alias("_texts"),
-        _distinct_count(strip_whitespace("status")).alias("_st"),
-        _distinct_count(strip_whitespace("quantityordered")).alias("_q"),
+        _changes(*[F.col(c) for c in RAW_FIELDS]).alias("_texts"),
+        _changes(strip_whitespace("status")).alias("status_changed"),
+        _changes(strip_whitespace("quantityordered")).alias("quantity_changed"),
     )
-    return per.where((F.col("files") >= 2) & (F.col("_texts") > 1)).select(
+    return per.where((F.col("files") >= 2) & F.col("_texts")).select(
         F.col("_on").try_cast("int").alias("ordernumber"),
         F.col("_oln").try_cast("int").alias("orderlinenumber"),
         "files",
         "first_batch_id",
         "last_batch_id",
-        (F.col("_st") > 1).alias("status_changed"),
-        (F.col("_q") > 1).alias("quantity_changed"),
+        "status_changed",
+        "quantity_changed",
+    )
+
+
+def order_line_history(raw: DataFrame) -> DataFrame:
+    """Dated versions of each order line's status, quantity and amount across re-sent files.
+
+    Rows follow each other by file and line. A row starts a version when one
+    of its three cleaned values differs from the row before; the version holds
+    until the next one starts. Rows with a bad date count too, rows without a
+    32-bit order and line number don't.
+    """
+    lines = with_grain(
+        raw.select("batch_id", "line_no", "landed_at", "ordernumber", "orderlinenumber", "status", "quantityordered", "sales")
+    ).select(
+        F.col("_on").try_cast("int").alias("ordernumber"),
+        F.col("_oln").try_cast("int").alias("orderlinenumber"),
+        "batch_id",
+        "line_no",
+        F.col("landed_at").cast("timestamp_ntz").alias("valid_from"),
+        F.struct(
+            fill_and_strip("status").alias("status"),
+            lenient_int("quantityordered").alias("quantityordered"),
+            lenient_double("sales").alias("sales"),
+        ).alias("now"),
+    ).where(F.col("ordernumber").isNotNull() & F.col("orderlinenumber").isNotNull())
+    line = Window.partitionBy("ordernumber", "orderlinenumber").orderBy("batch_id", "line_no")
+    starts = lines.withColumn("before", F.lag("now").over(line)).where(~F.col("now").eqNullSafe(F.col("before")))
+    return starts.select(
+        "ordernumber", "orderlinenumber", F.row_number().over(line).alias("version"), "now.*", "batch_id", "valid_from",
+        F.lead("valid_from").over(line).alias("valid_to"),
     )
 
 

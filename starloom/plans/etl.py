@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.operators.clean import clean_rows
 from starloom.plans.lenient import LenientWarehouse
@@ -22,41 +23,46 @@ def _run_id() -> F.Column:
     return F.concat(F.lit("batch-"), F.col("batch_id").cast("string"))
 
 
-def _stored_runs(spark: SparkSession, path: str) -> DataFrame | None:
-    if not wh.table_exists(spark, path):
-        return None
-    return spark.read.parquet(path).select("run_id").distinct()
+def _read_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stage copy with its declared types, also where no run has rows in it."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_stage(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Append the rows of runs this stage does not hold yet, partitioned by ``run_id``."""
+    """Append the rows of runs this stage does not hold yet, partitioned by ``run_id``.
+
+    Each run's rows go to one file, so after a stop a run is whole or absent.
+    """
     rows = rows.withColumn("run_id", _run_id())
-    done = _stored_runs(spark, path)
-    if done is not None:
-        rows = rows.join(done, "run_id", "left_anti")
-    rows.write.mode("append").partitionBy("run_id").parquet(path)
+    wh.ensure_table(spark, path, rows.schema)
+    rows = rows.join(_read_stage(spark, path, rows.schema).select("run_id").distinct(), "run_id", "left_anti")
+    rows.repartition("run_id").write.mode("append").partitionBy("run_id").parquet(path)
 
 
 def run_stages(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Stage copies per run (raw as landed, transformed as cleaned alone) and their row counts."""
-    raw_path = f"{root}/stage=raw"
-    clean_path = f"{root}/stage=transformed"
-    write_stage(spark, raw.select(*RAW_META, *RAW_FIELDS), raw_path)
-    write_stage(spark, clean_rows(raw, per_batch=True).select("batch_id", "line_no", *CLEAN_COLUMNS), clean_path)
+    """Stage copies per run (raw as landed, transformed as cleaned alone) and their row counts.
+
+    A run whose lines all have bad dates has a transformed stage of 0 rows.
+    """
+    landed = raw.select(*RAW_META, *RAW_FIELDS)
+    clean = clean_rows(raw, per_batch=True).select("batch_id", "line_no", *CLEAN_COLUMNS)
     counts = []
-    for stage, path in (("raw", raw_path), ("transformed", clean_path)):
-        counts.append(
-            spark.read.parquet(path).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows")).select(
-                "run_id", F.lit(stage).alias("stage"), "rows"
-            )
-        )
-    return counts[0].unionByName(counts[1])
+    for stage, rows in (("raw", landed), ("transformed", clean)):
+        path = f"{root}/stage={stage}"
+        write_stage(spark, rows, path)
+        kept = _read_stage(spark, path, rows.withColumn("run_id", _run_id()).schema)
+        counts.append(kept.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows")))
+    runs = counts[0]
+    transformed = runs.select("run_id").join(counts[1], "run_id", "left")
+    return runs.select("run_id", F.lit("raw").alias("stage"), "rows").unionByName(
+        transformed.select("run_id", F.lit("transformed").alias("stage"), F.coalesce("rows", F.lit(0)).alias("rows"))
+    )
 
 
 def export_clean(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
     """Write clean rows as UTF-8 CSV with header; return ``uri`` and the number of data lines."""
     write_csv(clean.select(*CLEAN_COLUMNS), path)
-    written = spark.read.option("header", "true").csv(path).count()
+    written = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path).count()
     return spark.createDataFrame([(path, written)], "uri string, rows bigint")
 
 

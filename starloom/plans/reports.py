@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.star import Star
-from starloom.schemas import SUM_TYPE
+from starloom.schemas import SUM_TYPE, UNKNOWN
 
 
 def total_sales(c: str = "sales") -> Column:
@@ -30,10 +30,6 @@ def _mes(c: str = "fecha_key") -> Column:
     return (F.col(c) / 100 % 100).cast("int")
 
 
-def _fecha(c: str = "fecha_key") -> Column:
-    return F.make_date(_anio(c), _mes(c), (F.col(c) % 100).cast("int"))
-
-
 def facts_with_product(star: Star) -> DataFrame:
     return star.fact_ventas.join(
         star.dim_producto.select("producto_key", "productcode", "productline"), "producto_key", "left"
@@ -295,3 +291,57 @@ def top_products(star: Star, share: float = 0.01) -> DataFrame:
     return heavy.join(star.dim_producto.select("producto_key", "productcode"), "producto_key").select(
         "productcode", F.col("lines_est").cast("bigint")
     )
+
+
+def customer_retention(star: Star) -> DataFrame:
+    """Customers and sales per month of first order and months since, with the share that still buys.
+
+    Facts are first summed per customer and month, so the window that finds a
+    customer's first month runs over at most one row per month.
+    """
+    per = star.fact_ventas.groupBy("cliente_id", (_anio() * 12 + _mes() - 1).alias("month")).agg(
+        total_sales().alias("total_sales")
+    )
+    first = F.min("month").over(Window.partitionBy("cliente_id"))
+    out = per.withColumn("first", first).groupBy("first", (F.col("month") - F.col("first")).alias("months_after")).agg(
+        F.count(F.lit(1)).alias("customers"), total_sales("total_sales").alias("total_sales")
+    )
+    # Every customer buys in the first month, so that month's customers are the whole cohort.
+    size = F.max(F.when(F.col("months_after") == 0, F.col("customers"))).over(Window.partitionBy("first"))
+    return out.withColumn("cohort_size", size).select(
+        F.floor(F.col("first") / 12).cast("int").alias("cohort_anio"),
+        (F.col("first") % 12 + 1).cast("int").alias("cohort_mes"),
+        "months_after",
+        "customers",
+        "cohort_size",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+        "total_sales",
+    )
+
+
+def products_bought_together(star: Star) -> DataFrame:
+    """Pairs of product codes that share an order, and how much more often than by chance (``lift``).
+
+    A basket is the set of known codes of one order. Pairs are formed within
+    baskets and counted on each task before the shuffle.
+    """
+    orders = star.fact_ventas.select("ordernumber").distinct().count()
+    known = star.dim_producto.where(~F.col("productcode").isin(UNKNOWN, "")).select("producto_key", "productcode")
+    baskets = star.fact_ventas.select("ordernumber", "producto_key").distinct().join(known, "producto_key")
+    a = baskets.select("ordernumber", F.col("productcode").alias("product_a"))
+    b = baskets.select("ordernumber", F.col("productcode").alias("product_b"))
+    pairs = (
+        a.join(b, "ordernumber")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    single = baskets.groupBy("productcode").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        pairs.join(single.select(F.col("productcode").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+        .join(single.select(F.col("productcode").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+        .select(
+            "product_a", "product_b", "orders", "orders_a", "orders_b",
+            (F.col("orders") * F.lit(orders) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+        )
+    )
