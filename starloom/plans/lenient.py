@@ -71,48 +71,47 @@ def lenient_step(raw: DataFrame, existing: Star | None = None) -> LenientStep:
 def step_from_clean(clean: DataFrame, existing: Star | None = None) -> LenientStep:
     """:func:`lenient_step` on rows already cleaned per file by ``clean_rows(per_batch=True)``."""
     violations = lenient_batch_violations(clean)
-    rejected = violations.select("batch_id").distinct()
-    accepted = clean.join(rejected, "batch_id", "left_anti")
-
-    dates = insert_if_absent(
-        dim_date_rows(date_candidates(accepted)), _stored_keys(existing, "dim_fecha", ["fecha_key"]), ["fecha_key"]
-    )
-    products = insert_if_absent(
-        product_candidates(accepted), _stored_keys(existing, "dim_producto", ["productcode"]), ["productcode"]
-    )
-    customers = insert_if_absent(
-        customer_candidates(accepted), _stored_keys(existing, "dim_cliente", ["cliente_id"]), ["cliente_id"]
-    )
-    countries = insert_if_absent(
-        country_candidates(accepted),
-        _stored_keys(existing, "dim_pais_region", ["country_normalized"]),
-        ["country_normalized"],
-    )
-    facts = insert_if_absent(
-        fact_candidates(accepted),
-        _stored_keys(existing, "fact_ventas", ["ordernumber", "orderlinenumber"]),
-        ["ordernumber", "orderlinenumber"],
-    )
-
+    accepted = accepted_rows(clean, violations)
+    new = new_dimensions(accepted, existing)
     # Keys of every product and country the fact may point at: stored or new in this step.
-    product_keys = products.select("productcode", "producto_key")
-    country_keys = countries.select("country_normalized", "pais_key")
+    products, countries = new["dim_producto"], new["dim_pais_region"]
     if existing is not None:
-        product_keys = existing.dim_producto.select("productcode", "producto_key").unionByName(product_keys)
-        country_keys = existing.dim_pais_region.select("country_normalized", "pais_key").unionByName(country_keys)
-    facts = (
-        facts.join(product_keys, "productcode", "left")
-        .join(country_keys, "country_normalized", "left")
+        products = existing.dim_producto.unionByName(products)
+        countries = existing.dim_pais_region.unionByName(countries)
+    facts = new_facts(accepted, products, countries, existing)
+    return LenientStep(clean=clean, violations=violations, accepted=accepted, new=Star(**new, fact_ventas=facts))
+
+
+def accepted_rows(clean: DataFrame, violations: DataFrame) -> DataFrame:
+    """Cleaned rows of files without violations."""
+    return clean.join(violations.select("batch_id").distinct(), "batch_id", "left_anti")
+
+
+def new_dimensions(accepted: DataFrame, existing: Star | None) -> dict[str, DataFrame]:
+    """Per dimension table, the rows that the accepted lines add to it."""
+    candidates = {
+        "dim_fecha": (dim_date_rows(date_candidates(accepted)), "fecha_key"),
+        "dim_producto": (product_candidates(accepted), "productcode"),
+        "dim_cliente": (customer_candidates(accepted), "cliente_id"),
+        "dim_pais_region": (country_candidates(accepted), "country_normalized"),
+    }
+    return {
+        name: insert_if_absent(rows, _stored_keys(existing, name, [key]), [key]).select(
+            *[f.name for f in STAR_SCHEMAS[name].fields], LINEAGE
+        )
+        for name, (rows, key) in candidates.items()
+    }
+
+
+def new_facts(accepted: DataFrame, products: DataFrame, countries: DataFrame, existing: Star | None) -> DataFrame:
+    """Facts that the accepted lines add, with the keys of their products and countries."""
+    grain = ["ordernumber", "orderlinenumber"]
+    facts = insert_if_absent(fact_candidates(accepted), _stored_keys(existing, "fact_ventas", grain), grain)
+    return (
+        facts.join(products.select("productcode", "producto_key"), "productcode", "left")
+        .join(countries.select("country_normalized", "pais_key"), "country_normalized", "left")
         .select(*[f.name for f in STAR_SCHEMAS["fact_ventas"].fields], LINEAGE)
     )
-    new = Star(
-        dim_fecha=dates.select(*[f.name for f in STAR_SCHEMAS["dim_fecha"].fields], LINEAGE),
-        dim_producto=products,
-        dim_cliente=customers,
-        dim_pais_region=countries,
-        fact_ventas=facts,
-    )
-    return LenientStep(clean=clean, violations=violations, accepted=accepted, new=new)
 
 
 def lenient_star(raw: DataFrame) -> Star:
@@ -160,8 +159,8 @@ def quarantine_rows(raw: DataFrame, violations: DataFrame) -> DataFrame:
     """Every distinct raw line of a rejected file, with the sorted checks the file fails."""
     reasons = violations.groupBy("batch_id").agg(F.sort_array(F.collect_set("check")).alias("reasons"))
     # Rows sharing (batch_id, line_no) are copies of one line, so one survivor per pair.
-    lines = raw.select("batch_id", "line_no", "source_file").dropDuplicates(["batch_id", "line_no"])
-    return lines.join(reasons, "batch_id").select("batch_id", "line_no", "source_file", "reasons")
+    lines = raw.select("batch_id", "line_no", "source_file").join(reasons, "batch_id")
+    return lines.dropDuplicates(["batch_id", "line_no"]).select("batch_id", "line_no", "source_file", "reasons")
 
 
 def batch_counts(raw: DataFrame, clean: DataFrame, violations: DataFrame, new: Star) -> DataFrame:
@@ -258,29 +257,29 @@ class LenientWarehouse:
 
     def load_step(self, raw: DataFrame) -> None:
         """Apply the files of ``raw`` (none of them in the ledger) as one step."""
-        spark = self.spark
         raw = raw.select("batch_id", "line_no", "source_file", "landed_at", *RAW_FIELDS)
         bounds = raw.agg(F.count_if(~origin_in_range("batch_id", "line_no")).alias("bad")).first()
         if bounds.bad:
             raise ValueError("batch_id must lie in [0, 2^31) and line_no in [0, 2^32) to key stored rows")
-        # Cut the lineage once: every table of the step is derived from these cleaned rows,
-        # kept as a Parquet stage table in the warehouse (replaced if the step is rerun).
-        stage = wh.table_path(self.path, "_stage_clean")
-        clean_rows(raw, per_batch=True).write.mode("overwrite").parquet(stage)
-        clean = self.spark.read.parquet(stage)
-        existing = self.star()
-        step = step_from_clean(clean, existing)
+        # Clean and validate once: every table of the step is derived from these stored rows.
+        clean = wh.stored(clean_rows(raw, per_batch=True), "lenient-clean")
+        violations = wh.stored(lenient_batch_violations(clean), "lenient-violations")
         wh.append(
-            insert_if_absent(quarantine_rows(raw, step.violations), self.quarantine(), ["batch_id", "line_no"]),
+            insert_if_absent(quarantine_rows(raw, violations), self.quarantine(), ["batch_id", "line_no"]),
             self.quarantine_path,
         )
-        for name in STAR_TABLES:  # dimensions first, facts last
-            wh.append(step.new.table(name), wh.table_path(self.path, name))
+        accepted = accepted_rows(clean, violations)
+        for name, rows in new_dimensions(accepted, self.star()).items():
+            wh.append(rows, wh.table_path(self.path, name))
+        # Facts join the dimensions as stored: Spark knows their real size and broadcasts only what fits.
+        star = self.star()
+        facts = new_facts(accepted, star.dim_producto, star.dim_pais_region, star)
+        wh.append(facts, wh.table_path(self.path, "fact_ventas"))
         # Count what each file stored from the lineage of the tables as they are now.
         stored = self.star()
         in_step = raw.select("batch_id").distinct()
         lineage_rows = Star(**{n: stored.table(n).join(in_step, LINEAGE, "left_semi") for n in STAR_TABLES})
-        counts = batch_counts(raw, clean, step.violations, lineage_rows)
+        counts = batch_counts(raw, clean, violations, lineage_rows)
         wh.append(insert_if_absent(counts, self.ledger(), ["batch_id"]), self.ledger_path)
 
 
