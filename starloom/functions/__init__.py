@@ -15,8 +15,6 @@ from starloom.functions.numbers import (
     lenient_double,
     lenient_int,
     money,
-    strict_decimal,
-    strict_int,
 )
 from starloom.functions.text import (
     blank_to_null,
@@ -38,8 +36,6 @@ __all__ = [
     "lenient_timestamp",
     "missing_to_null",
     "money",
-    "strict_decimal",
-    "strict_int",
     "strict_timestamp",
     "strip_whitespace",
 ]

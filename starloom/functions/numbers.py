@@ -64,21 +64,3 @@ def wide_integer(c: Column | str) -> Column:
     t = strip_whitespace(missing_to_null(c))
     digits = F.regexp_replace(t, r"^(?:\+|(-))?0*", "$1")
     return F.when(t.rlike(PLAIN_INTEGER) & t.try_cast("bigint").isNull(), digits)
-
-
-def strict_int(c: Column | str) -> Column:
-    """Strict integer: blank is null, and malformed text is null too.
-
-    Pair it with :func:`strict_malformed` to reject malformed values.
-    """
-    return _col(c).try_cast("int")
-
-
-def strict_decimal(c: Column | str, precision: int, scale: int = 2) -> Column:
-    """Strict decimal of the given type; malformed or overflowing text gives null."""
-    return _col(c).try_cast(f"decimal({precision},{scale})")
-
-
-def strict_malformed(text: Column | str, parsed: Column | str) -> Column:
-    """True when a non-null text failed to parse."""
-    return _col(text).isNotNull() & _col(parsed).isNull()

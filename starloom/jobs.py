@@ -244,8 +244,9 @@ def staged_star(spark: SparkSession, data_dir: str):
 
 
 def staged_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the five strict star tables after every revision and delivery."""
-    return staged_star(spark, data_dir).star.row_counts()
+    """Store the five strict star tables, dimensions before facts, and return their row counts."""
+    star = staged_star(spark, data_dir).star
+    return type(star)(**{name: wh.stored(rows, f"strict-{name}") for name, rows in star.tables().items()}).row_counts()
 
 
 def staged_delivery_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,7 +390,7 @@ def raw_eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_sales_by_productline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw sales per product line as written, also written as a CSV report (overwriting)."""
+    """Raw sales per product line as written, also written as a CSV report in a new folder."""
     from starloom.sources.files import write_csv
 
     report = _diag().raw_sales_by_productline(raw_sales(spark, data_dir)).checkpoint(eager=True)

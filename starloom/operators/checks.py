@@ -166,10 +166,3 @@ def star_integrity_report(star) -> DataFrame:
             fk = df.agg(F.lit(0).alias("violations"))
         parts.append(labelled(fk, table, "foreign_key"))
     return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def assert_no_violations(violations: DataFrame, what: str) -> None:
-    """Raise when a violations table has a row with a positive count."""
-    bad = violations.where("violations > 0").limit(20).collect()
-    if bad:
-        raise ValueError(f"{what} failed: " + ", ".join(str(r.asDict()) for r in bad))

@@ -151,11 +151,3 @@ def clean_sales(raw: DataFrame, per_batch: bool = False) -> DataFrame:
     valid. The input is not modified.
     """
     return clean_rows(raw, per_batch=per_batch).select(*CLEAN_COLUMNS)
-
-
-def raw_missing_cells(columns: list[str]) -> Column:
-    """Number of missing cells (null or a null token) across the given text columns."""
-    total = F.lit(0)
-    for c in columns:
-        total = total + F.when(missing_to_null(c).isNull(), 1).otherwise(0)
-    return total

@@ -1,11 +1,9 @@
-"""Incremental merge primitives: insert-if-absent, SCD type 1 upsert, surrogate keys.
+"""Incremental merge primitives: insert-if-absent, first and last row per key, surrogate keys.
 
 Parquet has no ``ON CONFLICT`` or identity column, so each is a join:
 
 * insert-if-absent is a left anti join of the candidates against the target;
-* an upsert is a full outer join where the batch side wins whenever it has
-  the key, even with nulls (``when(in_batch, new).otherwise(old)``, never
-  ``coalesce``);
+* an upsert is the last row per key over a log of all rows, nulls included;
 * a surrogate key is the packed position of the row that first stored the
   natural key: ``load_id * 2**32 + line_no``. It needs no shuffle, no
   sequence and no driver state, is unique because one source line stores at
@@ -73,25 +71,3 @@ def last_by_order(df: DataFrame, key: str | list[str], order: list[str], values:
     packed = F.max(F.struct(*[F.col(c) for c in order + values])).alias("_last")
     out = df.groupBy(*keys).agg(packed)
     return out.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in order + values])
-
-
-def upsert(target: DataFrame, batch: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """SCD type 1 merge: new keys are inserted, existing ones take the batch's values.
-
-    The batch must hold each key at most once. Values are overwritten even
-    when the batch value is null; rows absent from the batch stay as they are.
-    Columns of the target outside ``keys``/``values`` (such as a surrogate key)
-    are kept from the target for existing keys and from the batch for new ones.
-    """
-    extra = [c for c in target.columns if c not in keys and c not in values]
-    t = target.alias("t")
-    b = batch.withColumn("_in_batch", F.lit(True)).alias("b")
-    joined = t.join(b, on=keys, how="full_outer")
-    in_b = F.coalesce(F.col("b._in_batch"), F.lit(False))
-    cols = [F.col(k) for k in keys]
-    cols += [F.when(in_b, F.col(f"b.{v}")).otherwise(F.col(f"t.{v}")).alias(v) for v in values]
-    cols += [
-        F.coalesce(F.col(f"t.{c}"), F.col(f"b.{c}")).alias(c) if c in batch.columns else F.col(f"t.{c}")
-        for c in extra
-    ]
-    return joined.select(*cols).select(*target.columns)

@@ -8,6 +8,8 @@ again: a stopped job restarts from the last finished stage of each run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,5 +75,5 @@ def end_to_end(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     store.load(raw)
     accepted = store.ledger().where("accepted").select("batch_id")
     staged = spark.read.parquet(f"{root}/runs/stage=transformed").join(accepted, "batch_id", "left_semi")
-    write_csv(staged.select(*CLEAN_COLUMNS), f"{root}/export")
+    write_csv(staged.select(*CLEAN_COLUMNS), f"{root}/export-{uuid.uuid4().hex[:12]}")
     return store.star().row_counts()

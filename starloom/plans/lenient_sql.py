@@ -132,13 +132,3 @@ DIM_PRODUCT_SQL = f"""
 WITH {_CLEAN_PER_FILE}
 SELECT productcode, productline, msrp FROM products
 """
-
-STAR_ROW_COUNTS_SQL = f"""
-WITH {_CLEAN_PER_FILE}
-SELECT 'dim_fecha' AS tabla, CAST(count(DISTINCT CAST(orderdate AS DATE)) AS BIGINT) AS filas FROM accepted
-UNION ALL SELECT 'dim_producto', CAST(count(DISTINCT productcode) AS BIGINT) FROM accepted
-UNION ALL SELECT 'dim_cliente', CAST(count(DISTINCT upper(customername || '|' || city || '|' || country)) AS BIGINT)
-          FROM accepted
-UNION ALL SELECT 'dim_pais_region', CAST(count(DISTINCT country) AS BIGINT) FROM accepted
-UNION ALL SELECT 'fact_ventas', CAST(count(*) AS BIGINT) FROM facts
-"""

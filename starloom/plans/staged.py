@@ -42,6 +42,7 @@ from starloom.schemas import (
     TEXT_LIMITS,
     UNKNOWN,
 )
+from starloom.sources.warehouse import stored
 
 UNKNOWN_CUSTOMER = "-1"
 DELIVERY_CHECKS = (
@@ -185,9 +186,7 @@ def stateless_checks(cust: DataFrame, sales: DataFrame) -> DataFrame:
     c_flags = cust.groupBy("delivery_id").agg(
         F.count_if(F.col("cliente_id").isNotNull() & F.col("_id").isNull()).alias("id_not_integer"),
         F.count_if(F.col("cliente_id").isNotNull() & F.col("nombre").isNull()).alias("name_missing"),
-        F.count_if(
-            F.col("cliente_id").isNotNull() & _any([_longer(c, n) for c, n in cl.items()])
-        ).alias("too_long"),
+        F.count_if(_any([_longer(c, n) for c, n in cl.items()])).alias("too_long"),
     )
     repeated = (
         cust.where(F.col("_id").isNotNull()).groupBy("delivery_id", "_id").count().where("count > 1")
@@ -243,9 +242,12 @@ def delivery_checks(ventas: DataFrame, clientes: DataFrame, stored_ids: DataFram
     ``stored_ids`` holds integer customer ids (``_id``) already stored before
     these deliveries (the ``-1`` member is always stored).
     """
-    spark = ventas.sparkSession
-    cust = customer_rows(clientes)
-    sales = sales_rows(ventas)
+    return check_rows(customer_rows(clientes), sales_rows(ventas), stored_ids)
+
+
+def check_rows(cust: DataFrame, sales: DataFrame, stored_ids: DataFrame | None = None) -> DeliveryOutcome:
+    """:func:`delivery_checks` on rows already parsed by :func:`customer_rows` and :func:`sales_rows`."""
+    spark = sales.sparkSession
     fails = _materialize(stateless_checks(cust, sales))
     ids = _materialize(
         sales.select("delivery_id").unionByName(cust.select("delivery_id")).distinct()
@@ -296,13 +298,20 @@ class StagedStar:
 
 
 def staged_star(ventas: DataFrame, clientes: DataFrame, regiones: DataFrame) -> StagedStar:
-    """The star the strict loader stores from empty: revisions, then deliveries in order."""
+    """The star the strict loader stores from empty: revisions, then deliveries in order.
+
+    Files are parsed once, into stored rows. Countries and products are stored
+    too before facts join them, so Spark knows their real size and broadcasts
+    what fits instead of shuffling facts by a country that may hold many.
+    """
     spark = ventas.sparkSession
-    countries = country_dimension(country_log(regiones))
-    outcome = delivery_checks(ventas, clientes)
+    countries = stored(country_dimension(country_log(regiones)), "strict-countries")
+    cust = stored(customer_rows(clientes), "strict-customer-rows")
+    sales = stored(sales_rows(ventas), "strict-sales-rows")
+    outcome = check_rows(cust, sales)
     acc = outcome.accepted
-    cust = customer_rows(clientes).join(acc, "delivery_id", "left_semi")
-    sales = sales_rows(ventas).join(acc, "delivery_id", "left_semi")
+    cust = cust.join(acc, "delivery_id", "left_semi")
+    sales = sales.join(acc, "delivery_id", "left_semi")
 
     customer_log = cust.where(F.col("_id").isNotNull()).select(
         F.col("_id").cast("string").alias("cliente_id"), "nombre", "ciudad", "pais", "delivery_id", "line_no"
@@ -325,7 +334,9 @@ def staged_star(ventas: DataFrame, clientes: DataFrame, regiones: DataFrame) ->
     first = first_by_order(product_log, "productcode", ["delivery_id", "line_no"], []).select(
         "productcode", origin_key("delivery_id", "line_no").alias("producto_key")
     )
-    dim_producto = current.join(first, "productcode").select("producto_key", "productcode", "productline", "msrp")
+    dim_producto = stored(
+        current.join(first, "productcode").select("producto_key", "productcode", "productline", "msrp"), "strict-products"
+    )
 
     dates = (
         sales.where(F.col("_ts").isNotNull())

@@ -69,3 +69,18 @@ def test_database_table_lookup(spark):
     assert jdbc.read_table(spark, url, "a", jdbc.DERBY_DRIVER).count() == 3
     with pytest.raises(Exception, match="not found"):
         jdbc.read_table(spark, "jdbc:derby:memory:absent", "a", jdbc.DERBY_DRIVER)
+
+
+def test_database_keeps_its_own_numbers(spark):
+    # Invented sales; the second star numbers its product and country otherwise.
+    from .test_reports import fact, star_of
+
+    def star(key, *orders):
+        rows = [fact(n, 1, 20230101, key, "A", key, 1, "1.00", "Shipped", "Small") for n in orders]
+        return star_of(spark, dim_producto=[(key, "P1", "Cars")], dim_pais_region=[(key, "Spain")], fact_ventas=rows)
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    for loaded in (star(1, 1), star(7, 1, 2), star(7, 1, 2)):
+        jdbc.append_star(loaded, url, jdbc.DERBY_DRIVER)
+    facts = jdbc.facts_with_products(spark, url, jdbc.DERBY_DRIVER).collect()
+    assert sorted((r.ordernumber, r.productcode) for r in facts) == [(1, "P1"), (2, "P1")]

@@ -59,3 +59,10 @@ def test_strict_load_golden(spark):
     changes = {(r.cliente_id, r.delivery_id): r for r in staged.customer_attribute_changes(out).collect()}
     assert set(changes) == {("7", 2)}
     assert changes[("7", 2)].old_ciudad == "Madrid" and changes[("7", 2)].new_ciudad is None
+
+
+def test_long_name_without_an_id_fails_the_delivery(spark):
+    # Invented customer for the test.
+    clientes = frame(spark, "delivery_id", STG_CLIENTES_FIELDS, [dict(delivery_id=1, line_no=2, cliente_id=" ", nombre="x" * 201)])
+    ventas = frame(spark, "delivery_id", STG_VENTAS_FIELDS, [])
+    assert [tuple(r) for r in staged.delivery_checks(ventas, clientes).checks.collect()] == [(1, "too_long")]
