@@ -190,7 +190,7 @@ def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     with _LOAD_LOCK:
         store = lenient.LenientWarehouse(spark, warehouse_dir(spark, data_dir, "lenient"))
         store.load(raw_sales(spark, data_dir))
-        return store.ledger()
+        return store.ledger().drop("attempt")
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +198,29 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     with _LOAD_LOCK:
         store = lenient.LenientWarehouse(spark, warehouse_dir(spark, data_dir, "lenient"))
         store.load(raw_sales(spark, data_dir))
-        return store.quarantine()
+        return store.quarantine().select("batch_id", "line_no", "source_file", "reasons")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw files and then those sent again after a rejection; return the stored facts with their attempt.
+
+    Corrected files load after all first attempts and change nothing that
+    other files stored meanwhile. Files that fail again stay in quarantine.
+    """
+    store = lenient.LenientWarehouse(spark, wh.new_work_dir(spark, "lenient-replay"))
+    store.load(read_source(spark, data_dir, "ventas_reenvios"))
+    return lenient.facts_with_attempt(store)
+
+
+def file_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every raw file, withdraw the one that stored the most facts, and return the facts that remain."""
+    raw = raw_sales(spark, data_dir)
+    store = lenient.LenientWarehouse(spark, wh.new_work_dir(spark, "lenient-withdrawal"))
+    store.load(raw)
+    batch_id = lenient.largest_file(store.ledger())
+    if batch_id is not None:
+        store.withdraw(raw, batch_id)
+    return lenient.stored_fact_rows(store.star())
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

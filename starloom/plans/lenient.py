@@ -37,16 +37,16 @@ from starloom.operators.star import (
     fact_candidates,
     product_candidates,
 )
-from starloom.schemas import RAW_FIELDS, STAR_SCHEMAS, STAR_TABLES
+from starloom.schemas import RAW_FIELDS, STAR_KEYS, STAR_SCHEMAS, STAR_TABLES
 from starloom.sources import warehouse as wh
 
 LINEAGE = "batch_id"
 
 LEDGER_SCHEMA_DDL = (
     "batch_id bigint, accepted boolean, clean_rows bigint, new_dates bigint, new_products bigint, "
-    "new_customers bigint, new_countries bigint, new_facts bigint, skipped_facts bigint"
+    "new_customers bigint, new_countries bigint, new_facts bigint, skipped_facts bigint, attempt bigint"
 )
-QUARANTINE_DDL = "batch_id bigint, line_no bigint, source_file string, reasons array<string>"
+QUARANTINE_DDL = "batch_id bigint, line_no bigint, source_file string, reasons array<string>, attempt bigint"
 
 
 @dataclass
@@ -213,6 +213,13 @@ class LenientWarehouse:
     ledger rows. Every write is an insert-if-absent, so a step interrupted at
     any point is completed by running ``load`` again, and a finished file is
     never applied twice.
+
+    A rejected file may be sent again: ``raw`` then has a column ``attempt``
+    (without it, every file is attempt 1). Attempts apply in ascending order,
+    each after all files of the attempt before. Once one attempt of a file has
+    loaded, its other attempts are ignored and its lines leave the quarantine.
+
+    ``withdraw(raw, batch_id)`` takes a loaded file back out.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -220,67 +227,148 @@ class LenientWarehouse:
         self.path = path.rstrip("/")
         self.ledger_path = wh.table_path(self.path, "_batches")
         self.quarantine_path = wh.table_path(self.path, "_quarantine")
+        self.withdrawn_path = wh.table_path(self.path, "_withdrawn")
 
     # -- tables -------------------------------------------------------------
     def create(self) -> None:
-        """Create the star tables, the ledger and the quarantine where absent."""
+        """Create the star tables, the ledger, the quarantine and the list of withdrawn files where absent."""
         wh.ensure_star(self.spark, self.path, LINEAGE)
         wh.ensure_table(self.spark, self.ledger_path, LEDGER_SCHEMA_DDL)
         wh.ensure_table(self.spark, self.quarantine_path, QUARANTINE_DDL)
+        wh.ensure_table(self.spark, self.withdrawn_path, "batch_id bigint")
 
     def star(self) -> Star:
-        return wh.read_star(self.spark, self.path, LINEAGE)
+        """The five tables without the rows of withdrawn files."""
+        star, gone = wh.read_star(self.spark, self.path, LINEAGE), self.withdrawn()
+        if gone.isEmpty():
+            return star
+        return Star(**{n: t.join(gone, LINEAGE, "left_anti").select(*t.columns) for n, t in star.tables().items()})
 
     def ledger(self) -> DataFrame:
+        """One row per applied file and attempt; withdrawn files stay listed, so they never load again."""
         return wh.read_table(self.spark, self.ledger_path, LEDGER_SCHEMA_DDL)
 
+    def withdrawn(self) -> DataFrame:
+        return wh.read_table(self.spark, self.withdrawn_path, "batch_id bigint")
+
     def quarantine(self) -> DataFrame:
+        """Lines of rejected files of which no attempt has loaded."""
+        return self._quarantined().join(self._loaded(), "batch_id", "left_anti")
+
+    def _quarantined(self) -> DataFrame:
         return wh.read_table(self.spark, self.quarantine_path, QUARANTINE_DDL)
 
+    def _loaded(self) -> DataFrame:
+        return self.ledger().where("accepted").select("batch_id")
+
     # -- loading ------------------------------------------------------------
     def pending(self, raw: DataFrame) -> DataFrame:
-        """Raw rows of files not yet in the ledger."""
-        return raw.join(self.ledger().select("batch_id"), "batch_id", "left_anti")
+        """Raw rows of files that the ledger does not list, unless another attempt of the file has loaded."""
+        applied = self.ledger().select("batch_id", "attempt")
+        return _with_attempt(raw).join(applied, ["batch_id", "attempt"], "left_anti").join(
+            self._loaded(), "batch_id", "left_anti"
+        )
 
     def load(self, raw: DataFrame, batches_per_step: int | None = None) -> None:
-        """Apply all pending files of ``raw`` in ascending ``batch_id``."""
+        """Apply all pending files of ``raw`` in ascending ``attempt``, then ``batch_id``."""
         self.create()
+        raw = _with_attempt(raw)
+        attempts = self.pending(raw).select("attempt").distinct().orderBy("attempt").collect()
+        for attempt in [r.attempt for r in attempts]:
+            self._load_attempt(raw.where(F.col("attempt") == attempt), attempt, batches_per_step)
+
+    def _load_attempt(self, raw: DataFrame, attempt: int, batches_per_step: int | None) -> None:
         if batches_per_step is None:
             pending = self.pending(raw)
             if not pending.select("batch_id").isEmpty():
-                self.load_step(pending)
+                self.load_step(pending, attempt)
             return
         ids = [r.batch_id for r in self.pending(raw).select("batch_id").distinct().orderBy("batch_id").collect()]
         for i in range(0, len(ids), batches_per_step):
             chunk = ids[i : i + batches_per_step]
-            self.load_step(self.pending(raw.where(F.col("batch_id").between(chunk[0], chunk[-1]))))
+            self.load_step(self.pending(raw.where(F.col("batch_id").between(chunk[0], chunk[-1]))), attempt)
 
-    def load_step(self, raw: DataFrame) -> None:
-        """Apply the files of ``raw`` (none of them in the ledger) as one step."""
+    def load_step(self, raw: DataFrame, attempt: int = 1) -> None:
+        """Apply the files of ``raw``, all of one attempt and none of them in the ledger, as one step."""
         raw = raw.select("batch_id", "line_no", "source_file", "landed_at", *RAW_FIELDS)
         bounds = raw.agg(F.count_if(~origin_in_range("batch_id", "line_no")).alias("bad")).first()
         if bounds.bad:
             raise ValueError("batch_id must lie in [0, 2^31) and line_no in [0, 2^32) to key stored rows")
+        number = F.lit(attempt).cast("bigint")
         # Clean and validate once: every table of the step is derived from these stored rows.
         clean = wh.stored(clean_rows(raw, per_batch=True), "lenient-clean")
         violations = wh.stored(lenient_batch_violations(clean), "lenient-violations")
+        rejected = quarantine_rows(raw, violations).withColumn("attempt", number)
         wh.append(
-            insert_if_absent(quarantine_rows(raw, violations), self.quarantine(), ["batch_id", "line_no"]),
-            self.quarantine_path,
+            insert_if_absent(rejected, self._quarantined(), ["batch_id", "line_no", "attempt"]), self.quarantine_path
         )
-        accepted = accepted_rows(clean, violations)
+        self._add(accepted_rows(clean, violations))
+        # Count what each file stored from the lineage of the tables as they are now.
+        stored = self.star()
+        in_step = raw.select("batch_id").distinct()
+        lineage_rows = Star(**{n: stored.table(n).join(in_step, LINEAGE, "left_semi") for n in STAR_TABLES})
+        counts = batch_counts(raw, clean, violations, lineage_rows).withColumn("attempt", number)
+        wh.append(insert_if_absent(counts, self.ledger(), ["batch_id", "attempt"]), self.ledger_path)
+
+    def _add(self, accepted: DataFrame, replaced: Star | None = None) -> None:
+        """Store what the accepted lines add to the star, dimensions first.
+
+        A dimension row that takes the place of one in ``replaced`` keeps its surrogate key.
+        """
         for name, rows in new_dimensions(accepted, self.star()).items():
+            if replaced is not None:
+                rows = _keep_surrogate_keys(name, rows, replaced.table(name))
             wh.append(rows, wh.table_path(self.path, name))
         # Facts join the dimensions as stored: Spark knows their real size and broadcasts only what fits.
         star = self.star()
         facts = new_facts(accepted, star.dim_producto, star.dim_pais_region, star)
         wh.append(facts, wh.table_path(self.path, "fact_ventas"))
-        # Count what each file stored from the lineage of the tables as they are now.
-        stored = self.star()
-        in_step = raw.select("batch_id").distinct()
-        lineage_rows = Star(**{n: stored.table(n).join(in_step, LINEAGE, "left_semi") for n in STAR_TABLES})
-        counts = batch_counts(raw, clean, violations, lineage_rows)
-        wh.append(insert_if_absent(counts, self.ledger(), ["batch_id"]), self.ledger_path)
+
+    # -- withdrawing --------------------------------------------------------
+    def withdraw(self, raw: DataFrame, batch_id: int) -> None:
+        """Take one loaded file out of the star, as if it had never been loaded.
+
+        ``raw`` holds the lines of all loaded files. The file's rows are hidden
+        from every table, then the other accepted files add what it had kept
+        out: facts of the same grain, and dimension rows with their own values
+        under the surrogate key that facts already point at. Stored rows are
+        not rewritten. A withdrawal that was stopped is completed by running it
+        again; one that was completed changes nothing.
+        """
+        self.create()
+        one = self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
+        wh.append(insert_if_absent(one, self.withdrawn(), ["batch_id"]), self.withdrawn_path)
+        stored = wh.read_star(self.spark, self.path, LINEAGE)
+        replaced = Star(**{n: t.where(F.col(LINEAGE) == batch_id) for n, t in stored.tables().items()})
+        kept = self.ledger().where("accepted").join(self.withdrawn(), "batch_id", "left_anti")
+        others = _with_attempt(raw).join(kept.select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
+        self._add(wh.stored(clean_rows(others, per_batch=True), "lenient-clean"), replaced)
+
+
+def _with_attempt(raw: DataFrame) -> DataFrame:
+    return raw if "attempt" in raw.columns else raw.withColumn("attempt", F.lit(1).cast("bigint"))
+
+
+def _keep_surrogate_keys(table: str, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+    """``rows`` of a dimension under the surrogate keys that ``replaced`` has for the same natural keys."""
+    if len(STAR_KEYS[table]) == 1:  # the natural key is the only one
+        return rows
+    (surrogate,), (natural,) = STAR_KEYS[table]
+    old = replaced.select(natural, F.col(surrogate).alias("_old"))
+    return rows.join(old, natural, "left").withColumn(surrogate, F.coalesce("_old", surrogate)).select(*rows.columns)
+
+
+def facts_with_attempt(store: LenientWarehouse) -> DataFrame:
+    """:func:`stored_fact_rows` with the attempt of the file that stored each fact."""
+    loaded = store.ledger().where("accepted").select("batch_id", "attempt")
+    facts = stored_fact_rows(store.star())
+    return facts.join(loaded, "batch_id").select(*facts.columns, "attempt")
+
+
+def largest_file(ledger: DataFrame) -> int | None:
+    """The file that stored the most facts, the smallest id on a tie; None where no file stored any."""
+    top = ledger.where("new_facts > 0").orderBy(F.desc("new_facts"), "batch_id").select("batch_id").first()
+    return top and top.batch_id
 
 
 def surrogate_key_rows(star: Star) -> DataFrame:
