@@ -260,30 +260,58 @@ def staged_inputs(spark: SparkSession, data_dir: str):
 
 
 def staged_star(spark: SparkSession, data_dir: str):
+    """The strict star of every delivery of ``data_dir``, as stored in its warehouse.
+
+    The first call loads every delivery; later calls only apply those that the
+    ledger does not list yet, so all strict reports share one load.
+    """
     from starloom.plans import staged
 
-    return staged.staged_star(*staged_inputs(spark, data_dir))
+    with _LOAD_LOCK:
+        store = staged.StrictWarehouse(spark, warehouse_dir(spark, data_dir, "strict"))
+        store.load(*staged_inputs(spark, data_dir))
+        return store.staged()
 
 
 def staged_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the five strict star tables, dimensions before facts, and return their row counts."""
-    star = staged_star(spark, data_dir).star
-    return type(star)(**{name: wh.stored(rows, f"strict-{name}") for name, rows in star.tables().items()}).row_counts()
+    """Load revisions and deliveries into the stored strict star; return the row counts of its five tables."""
+    return staged_star(spark, data_dir).star.row_counts()
 
 
-def staged_delivery_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery, every check it fails (accepted deliveries have no rows)."""
+def staged_star_load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load daily deliveries in two runs; return each fact with its run and its dimensions' current values.
+
+    The second run builds on the star that the first one stored, so a sale may
+    name a customer that only the first run's files listed.
+    """
+    from pyspark.sql import functions as F
+
     from starloom.plans import staged
 
-    ventas, clientes, _ = staged_inputs(spark, data_dir)
-    return staged.delivery_checks(ventas, clientes).checks
+    ventas, clientes = (read_source(spark, data_dir, name) for name in ("stg_ventas_diarias", "stg_clientes_diarios"))
+    regiones = read_source(spark, data_dir, "stg_regiones")
+    path = wh.new_work_dir(spark, "strict-incremental")
+    middle = F.lit(staged.middle_delivery(ventas, clientes))
+    first = F.col("delivery_id") <= middle
+    staged.StrictWarehouse(spark, path).load(ventas.where(first), clientes.where(first), regiones)
+    store = staged.StrictWarehouse(spark, path)
+    store.load(ventas.where(~first), clientes.where(~first), regiones)
+    return staged.described_facts(store.staged().star).select(
+        F.when(first, 1).otherwise(2).alias("run"), "delivery_id", "ordernumber", "orderlinenumber", "fecha_key",
+        "productcode", "productline", "msrp", "cliente_id", "nombre", "ciudad", "country_normalized", "region",
+        "quantityordered", "priceeach", "sales", "status", "dealsize",
+    )
+
+
+def staged_delivery_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, every check it fails (accepted deliveries have no rows)."""
+    return staged_star(spark, data_dir).outcome.checks
 
 
 def staged_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from starloom.plans import staged
 
-    ventas, clientes, regiones = staged_inputs(spark, data_dir)
-    return staged.delivery_summary(ventas, clientes, staged.staged_star(ventas, clientes, regiones))
+    return staged.delivery_summary(staged_star(spark, data_dir))
 
 
 def staged_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

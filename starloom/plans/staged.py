@@ -14,7 +14,9 @@ ids to ``-1``. Both members are seeded.
 
 Plan. Upserts are kept as append-only logs of accepted rows; the current
 dimension is "last row per key" over the log, and the surrogate key is the
-packed position of the key's first row, so it never changes. All checks are
+packed position of the key's first row, so it never changes. ``StrictWarehouse``
+stores these logs, the dates and the facts, and applies only deliveries and
+revisions that it has not applied before. All checks are
 per-delivery aggregates except ``unknown_customer``, which depends on the
 customers of earlier accepted deliveries; it is solved as a fixed point over
 delivery-level tables, starting from the deliveries that pass every other
@@ -25,24 +27,27 @@ is unique and equals applying deliveries one by one.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, date_parts, strict_timestamp
 from starloom.functions.text import blank_to_null
-from starloom.operators.merge import first_by_order, last_by_order, origin_key
+from starloom.operators.merge import first_by_order, insert_if_absent, last_by_order, origin_in_range, origin_key
 from starloom.operators.star import Star
 from starloom.schemas import (
+    DIM_FECHA_SCHEMA,
+    FACT_VENTAS_SCHEMA,
     STG_CLIENTES_FIELDS,
     STG_REGIONES_FIELDS,
     SUM_TYPE,
     TEXT_LIMITS,
     UNKNOWN,
 )
-from starloom.sources.warehouse import stored
+from starloom.sources import warehouse as wh
 
 UNKNOWN_CUSTOMER = "-1"
 DELIVERY_CHECKS = (
@@ -285,85 +290,72 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Star from accepted deliveries
+# What accepted deliveries add to the star
 
 
-@dataclass
-class StagedStar:
-    star: Star
-    customer_log: DataFrame  # cliente_id, nombre, ciudad, pais, delivery_id, line_no (accepted rows)
-    product_log: DataFrame  # productcode, productline, msrp, delivery_id, line_no (one per code and delivery)
-    loadable: DataFrame  # loadable sales rows of accepted deliveries
-    outcome: DeliveryOutcome
+CUSTOMER_LOG_DDL = "cliente_id string, nombre string, ciudad string, pais string, delivery_id bigint, line_no bigint"
+PRODUCT_LOG_DDL = "delivery_id bigint, productcode string, line_no bigint, productline string, msrp decimal(12,2)"
+COUNTRY_LOG_DDL = "revision bigint, line_no bigint, " + ", ".join(f"{c} string" for c in STG_REGIONES_FIELDS)
 
 
-def staged_star(ventas: DataFrame, clientes: DataFrame, regiones: DataFrame) -> StagedStar:
-    """The star the strict loader stores from empty: revisions, then deliveries in order.
+def _seeded(customer_log: DataFrame) -> DataFrame:
+    """The customer log led by the member for sales without a customer."""
+    seed = [(UNKNOWN_CUSTOMER, UNKNOWN, None, None, 0, 0)]
+    return customer_log.sparkSession.createDataFrame(seed, CUSTOMER_LOG_DDL).unionByName(customer_log)
 
-    Files are parsed once, into stored rows. Countries and products are stored
-    too before facts join them, so Spark knows their real size and broadcasts
-    what fits instead of shuffling facts by a country that may hold many.
-    """
-    spark = ventas.sparkSession
-    countries = stored(country_dimension(country_log(regiones)), "strict-countries")
-    cust = stored(customer_rows(clientes), "strict-customer-rows")
-    sales = stored(sales_rows(ventas), "strict-sales-rows")
-    outcome = check_rows(cust, sales)
-    acc = outcome.accepted
-    cust = cust.join(acc, "delivery_id", "left_semi")
-    sales = sales.join(acc, "delivery_id", "left_semi")
-
-    customer_log = cust.where(F.col("_id").isNotNull()).select(
+
+def customer_log(cust: DataFrame) -> DataFrame:
+    """Customer rows with an id, as the customer dimension stores them."""
+    return cust.where(F.col("_id").isNotNull()).select(
         F.col("_id").cast("string").alias("cliente_id"), "nombre", "ciudad", "pais", "delivery_id", "line_no"
     )
-    seed = spark.createDataFrame(
-        [(UNKNOWN_CUSTOMER, UNKNOWN, None, None, 0, 0)],
-        "cliente_id string, nombre string, ciudad string, pais string, delivery_id bigint, line_no bigint",
-    )
-    dim_cliente = last_by_order(
-        seed.unionByName(customer_log), "cliente_id", ["delivery_id", "line_no"], ["nombre", "ciudad", "pais"]
-    ).select("cliente_id", "nombre", "ciudad", "pais")
-
-    product_log = first_by_order(
-        sales.where(F.col("productcode").isNotNull()).withColumn("msrp", F.col("_msrp")),
-        ["delivery_id", "productcode"],
-        ["line_no"],
-        ["productline", "msrp"],
-    )
-    current = last_by_order(product_log, "productcode", ["delivery_id", "line_no"], ["productline", "msrp"])
-    first = first_by_order(product_log, "productcode", ["delivery_id", "line_no"], []).select(
+
+
+def customer_dimension(log: DataFrame) -> DataFrame:
+    """Current customers: the last accepted row per id, plus the ``-1`` member."""
+    attrs = ["nombre", "ciudad", "pais"]
+    return last_by_order(_seeded(log), "cliente_id", ["delivery_id", "line_no"], attrs).select("cliente_id", *attrs)
+
+
+def product_log(sales: DataFrame) -> DataFrame:
+    """One row per delivery and product code (accepted deliveries give a code one line and list price)."""
+    coded = sales.where(F.col("productcode").isNotNull()).withColumn("msrp", F.col("_msrp"))
+    return first_by_order(coded, ["delivery_id", "productcode"], ["line_no"], ["productline", "msrp"])
+
+
+def product_dimension(log: DataFrame) -> DataFrame:
+    """Current products: the last accepted line and list price per code, keyed by the code's first row."""
+    current = last_by_order(log, "productcode", ["delivery_id", "line_no"], ["productline", "msrp"])
+    first = first_by_order(log, "productcode", ["delivery_id", "line_no"], []).select(
         "productcode", origin_key("delivery_id", "line_no").alias("producto_key")
     )
-    dim_producto = stored(
-        current.join(first, "productcode").select("producto_key", "productcode", "productline", "msrp"), "strict-products"
-    )
+    return current.join(first, "productcode").select("producto_key", "productcode", "productline", "msrp")
 
-    dates = (
-        sales.where(F.col("_ts").isNotNull())
-        .select(F.to_date("_ts").alias("fecha"), "delivery_id")
-        .groupBy("fecha")
-        .agg(F.min("delivery_id").alias("delivery_id"))
-    )
-    dim_fecha = dates.select(*date_parts(F.col("fecha")), "delivery_id")
 
-    loadable = sales.where("_loadable")
-    from pyspark.sql import Window
+def observed_dates(sales: DataFrame) -> DataFrame:
+    """The date dimension's rows for the order dates of ``sales``, with the first delivery that has each."""
+    dates = sales.where(F.col("_ts").isNotNull()).groupBy(F.to_date("_ts").alias("fecha"))
+    return dates.agg(F.min("delivery_id").alias("delivery_id")).select(*date_parts(F.col("fecha")), "delivery_id")
+
 
+def new_facts(sales: DataFrame, products: DataFrame, countries: DataFrame, existing: DataFrame) -> DataFrame:
+    """The first loadable row of each grain that ``existing`` facts lack, with its dimension keys."""
     w = Window.partitionBy("_ordernumber", "_orderlinenumber").orderBy("delivery_id", "line_no")
-    firsts = loadable.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    known = countries.select(F.col("country_normalized").alias("_c"), "pais_key")
-    facts = (
-        firsts.join(known, F.col("country_normalized") == F.col("_c"), "left")
-        .withColumn("_unk", F.lit(0).cast("bigint"))
-    )
-    fact_ventas = facts.join(dim_producto.select("productcode", "producto_key"), "productcode", "inner").select(
+    firsts = sales.where("_loadable").withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    stored_grains = existing.select(
+        F.col("ordernumber").alias("_ordernumber"), F.col("orderlinenumber").alias("_orderlinenumber")
+    )
+    firsts = firsts.join(stored_grains, ["_ordernumber", "_orderlinenumber"], "left_anti")
+    known = countries.select(F.col("country_normalized").alias("_country"), "pais_key")
+    facts = firsts.join(known, F.col("country_normalized") == F.col("_country"), "left")
+    return facts.join(products.select("productcode", "producto_key"), "productcode").select(
         origin_key("delivery_id", "line_no").alias("venta_key"),
         F.col("_ordernumber").alias("ordernumber"),
         F.col("_orderlinenumber").alias("orderlinenumber"),
         date_key(F.to_date("_ts")).alias("fecha_key"),
         "producto_key",
         F.coalesce(F.col("_id").cast("string"), F.lit(UNKNOWN_CUSTOMER)).alias("cliente_id"),
-        F.coalesce(F.col("pais_key"), F.col("_unk")).alias("pais_key"),
+        F.coalesce(F.col("pais_key"), F.lit(0).cast("bigint")).alias("pais_key"),
         F.col("_quantityordered").alias("quantityordered"),
         F.col("_priceeach").alias("priceeach"),
         F.col("_sales").alias("sales"),
@@ -374,14 +366,154 @@ def staged_star(ventas: DataFrame, clientes: DataFrame, regiones: DataFrame) ->
         F.col("_year_id").alias("year_id"),
         "delivery_id",
     )
-    star = Star(
-        dim_fecha=dim_fecha,
-        dim_producto=dim_producto,
-        dim_cliente=dim_cliente,
-        dim_pais_region=countries,
-        fact_ventas=fact_ventas,
-    )
-    return StagedStar(star, customer_log, product_log, loadable, outcome)
+
+
+# ---------------------------------------------------------------------------
+# Persistent, restartable load into a warehouse folder
+
+
+@dataclass
+class StagedStar:
+    star: Star
+    customer_log: DataFrame  # cliente_id, nombre, ciudad, pais, delivery_id, line_no (accepted rows)
+    product_log: DataFrame  # productcode, productline, msrp, delivery_id, line_no (one per code and delivery)
+    deliveries: DataFrame  # delivery_id, accepted, loadable_rows
+    outcome: DeliveryOutcome
+
+
+class StrictWarehouse:
+    """A strict star stored as Parquet under ``path``.
+
+    ``load`` applies the revisions and deliveries that the ledger does not list
+    yet. It writes the logs of the upserted dimensions, the dates and then the
+    facts, each into a part of its own table named for this load, and last the
+    ledger, in one file. Readers see only parts that the ledger names: a load
+    that stops midway leaves nothing visible, and running it again starts at
+    the first unapplied delivery.
+
+    A delivery that arrives after one with a larger id adds what is absent, but
+    doesn't overwrite the values of the later one. One load at a time may write.
+    """
+
+    TABLES = {
+        "dim_pais_region": COUNTRY_LOG_DDL,
+        "dim_cliente": CUSTOMER_LOG_DDL,
+        "dim_producto": PRODUCT_LOG_DDL,
+        "dim_fecha": wh.with_lineage(DIM_FECHA_SCHEMA, "delivery_id"),
+        "fact_ventas": wh.with_lineage(FACT_VENTAS_SCHEMA, "delivery_id"),
+        "_failed_checks": "delivery_id bigint, check string",
+    }
+    LEDGER_DDL = "source string, id bigint, accepted boolean, loadable_rows bigint, load string"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.ledger_path = wh.table_path(self.path, "_applied")
+
+    def create(self) -> None:
+        """Create the tables and the ledger where absent."""
+        for name, schema in self.TABLES.items():
+            wh.ensure_table(self.spark, self._part(name, "none"), schema)
+        wh.ensure_table(self.spark, self.ledger_path, self.LEDGER_DDL)
+
+    def _part(self, name: str, load: str) -> str:
+        return f"{wh.table_path(self.path, name)}/load={load}"
+
+    def _ledger(self, source: str) -> DataFrame:
+        return wh.read_table(self.spark, self.ledger_path, self.LEDGER_DDL).where(F.col("source") == source)
+
+    def _table(self, name: str, load: str | None = None) -> DataFrame:
+        """Rows of finished loads, and of the running one if given."""
+        empty = self.spark.createDataFrame([], self.TABLES[name])
+        rows = self.spark.read.schema(empty.withColumn("load", F.lit("")).schema).parquet(wh.table_path(self.path, name))
+        finished = wh.read_table(self.spark, self.ledger_path, self.LEDGER_DDL).select("load").distinct()
+        if load is not None:
+            finished = finished.unionByName(self.spark.createDataFrame([(load,)], "load string"))
+        return rows.join(finished, "load", "left_semi").select(*empty.columns)
+
+    def load(self, ventas: DataFrame, clientes: DataFrame, regiones: DataFrame) -> None:
+        """Apply new revisions in order, then new deliveries in ascending ``delivery_id``."""
+        self.create()
+        load = uuid.uuid4().hex
+        revisions = regiones.join(self._ledger("revision").select(F.col("id").alias("revision")), "revision", "left_anti")
+        done = self._ledger("delivery").select(F.col("id").alias("delivery_id"))
+        # Parse every new line once: all checks and tables are derived from these stored rows.
+        cust = wh.stored(customer_rows(clientes.join(done, "delivery_id", "left_anti")), "strict-customer-rows")
+        sales = wh.stored(sales_rows(ventas.join(done, "delivery_id", "left_anti")), "strict-sales-rows")
+        if revisions.isEmpty() and cust.isEmpty() and sales.isEmpty():
+            return
+        if not sales.where(~origin_in_range("delivery_id", "line_no")).isEmpty():
+            raise ValueError("delivery_id must lie in [0, 2^31) and line_no in [0, 2^32) to key stored rows")
+
+        known_ids = self._table("dim_cliente").select(F.col("cliente_id").cast("int").alias("_id")).distinct()
+        outcome = check_rows(cust, sales, known_ids)
+        good_cust = cust.join(outcome.accepted, "delivery_id", "left_semi")
+        good_sales = sales.join(outcome.accepted, "delivery_id", "left_semi")
+
+        def write(name: str, rows: DataFrame) -> None:
+            rows.write.parquet(self._part(name, load))
+
+        write("_failed_checks", outcome.checks)
+        write("dim_pais_region", country_log(revisions))
+        write("dim_cliente", customer_log(good_cust))
+        write("dim_producto", product_log(good_sales))
+        write("dim_fecha", insert_if_absent(observed_dates(good_sales), self._table("dim_fecha"), ["fecha_key"]))
+        # Facts join the current dimensions as stored tables: Spark knows their real size, so it broadcasts
+        # what fits instead of shuffling facts by a country that may hold many.
+        products = wh.stored(product_dimension(self._table("dim_producto", load)), "strict-products")
+        countries = wh.stored(country_dimension(self._table("dim_pais_region", load)), "strict-countries")
+        write("fact_ventas", new_facts(good_sales, products, countries, self._table("fact_ventas")))
+
+        loadable = good_sales.groupBy("delivery_id").agg(F.count_if("_loadable").alias("loadable_rows"))
+        applied = (
+            sales.select("delivery_id").unionByName(cust.select("delivery_id")).distinct()
+            .join(outcome.accepted.withColumn("accepted", F.lit(True)), "delivery_id", "left")
+            .join(loadable, "delivery_id", "left")
+            .select(F.lit("delivery").alias("source"), F.col("delivery_id").alias("id"),
+                    F.coalesce("accepted", F.lit(False)).alias("accepted"), F.coalesce("loadable_rows", F.lit(0)).alias("loadable_rows"))
+        )
+        seen = revision_checks(region_rows(revisions)).select(
+            F.lit("revision").alias("source"), F.col("revision").alias("id"), "accepted",
+            F.lit(0).cast("bigint").alias("loadable_rows"),
+        )
+        wh.append(applied.unionByName(seen).withColumn("load", F.lit(load)).repartition(1), self.ledger_path)
+
+    def staged(self) -> StagedStar:
+        """The star as it is now, with the logs and outcomes behind it."""
+        customers, products = self._table("dim_cliente"), self._table("dim_producto")
+        star = Star(
+            dim_fecha=self._table("dim_fecha"),
+            dim_producto=product_dimension(products),
+            dim_cliente=customer_dimension(customers),
+            dim_pais_region=country_dimension(self._table("dim_pais_region")),
+            fact_ventas=self._table("fact_ventas"),
+        )
+        deliveries = self._ledger("delivery").select(F.col("id").alias("delivery_id"), "accepted", "loadable_rows")
+        outcome = DeliveryOutcome(self._table("_failed_checks"), deliveries.where("accepted").select("delivery_id"))
+        return StagedStar(star, customers, products, deliveries, outcome)
+
+
+def staged_star(ventas: DataFrame, clientes: DataFrame, regiones: DataFrame) -> StagedStar:
+    """The star that the strict loader stores from empty, in a new folder."""
+    store = StrictWarehouse(ventas.sparkSession, wh.new_work_dir(ventas.sparkSession, "strict"))
+    store.load(ventas, clientes, regiones)
+    return store.staged()
+
+
+def middle_delivery(ventas: DataFrame, clientes: DataFrame) -> int | None:
+    """The last delivery of the first half, which has one more than the second if their number is odd."""
+    ids = ventas.select("delivery_id").unionByName(clientes.select("delivery_id")).distinct()
+    middle = ids.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delivery_id)").cast("bigint").alias("id"))
+    return middle.first().id
+
+
+def described_facts(star: Star) -> DataFrame:
+    """:func:`staged_fact_rows` with the current attributes of product, customer and region."""
+    p = star.dim_producto.select("productcode", "productline", "msrp")
+    c = star.dim_cliente.select("cliente_id", "nombre", "ciudad")
+    r = star.dim_pais_region.select("country_normalized", "region")
+    facts = staged_fact_rows(star).join(p, "productcode", "left").join(c, "cliente_id", "left")
+    return facts.join(r, "country_normalized", "left")
 
 
 def staged_fact_rows(star: Star) -> DataFrame:
@@ -395,10 +527,8 @@ def staged_fact_rows(star: Star) -> DataFrame:
     )
 
 
-def delivery_summary(ventas: DataFrame, clientes: DataFrame, staged: StagedStar) -> DataFrame:
+def delivery_summary(staged: StagedStar) -> DataFrame:
     """Per delivery: accepted, customers and products inserted or overwritten, dates and facts added."""
-    ids = ventas.select("delivery_id").unionByName(clientes.select("delivery_id")).distinct()
-    acc = staged.outcome.accepted.withColumn("accepted", F.lit(True))
 
     def new_and_updated(log: DataFrame, key: str, prefix: str, seeded: list[str]) -> DataFrame:
         listed = log.select("delivery_id", key).distinct()
@@ -415,18 +545,15 @@ def delivery_summary(ventas: DataFrame, clientes: DataFrame, staged: StagedStar)
     prod = new_and_updated(staged.product_log, "productcode", "products", [])
     dates = staged.star.dim_fecha.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("dates_new"))
     facts = staged.star.fact_ventas.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("facts_new"))
-    loadable = staged.loadable.join(
-        staged.star.dim_producto.select("productcode"), "productcode", "left_semi"
-    ).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("_loadable"))
-    out = ids.join(acc, "delivery_id", "left")
-    for part in (cust, prod, dates, facts, loadable):
+    out = staged.deliveries
+    for part in (cust, prod, dates, facts):
         out = out.join(part, "delivery_id", "left")
-    ok = F.coalesce(F.col("accepted"), F.lit(False))
+    ok = F.col("accepted")
     counts = ["customers_new", "customers_updated", "products_new", "products_updated", "dates_new", "facts_new"]
     cols = [F.col("delivery_id"), ok.alias("accepted")]
     cols += [F.when(ok, F.coalesce(F.col(c), F.lit(0))).otherwise(0).cast("bigint").alias(c) for c in counts]
     cols.append(
-        F.when(ok, F.coalesce(F.col("_loadable"), F.lit(0)) - F.coalesce(F.col("facts_new"), F.lit(0)))
+        F.when(ok, F.col("loadable_rows") - F.coalesce(F.col("facts_new"), F.lit(0)))
         .otherwise(0)
         .cast("bigint")
         .alias("facts_skipped")
@@ -440,14 +567,7 @@ def customer_attribute_changes(staged: StagedStar) -> DataFrame:
     A window per customer over its accepted listings (one per delivery), so a
     customer's history is at most one row per delivery.
     """
-    from pyspark.sql import Window
-
-    spark = staged.customer_log.sparkSession
-    seed = spark.createDataFrame(
-        [(UNKNOWN_CUSTOMER, UNKNOWN, None, None, 0, 0)],
-        "cliente_id string, nombre string, ciudad string, pais string, delivery_id bigint, line_no bigint",
-    )
-    log = seed.unionByName(staged.customer_log)
+    log = _seeded(staged.customer_log)
     w = Window.partitionBy("cliente_id").orderBy("delivery_id", "line_no")
     prev = log.select(
         "*",

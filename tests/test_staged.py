@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from starloom.plans import staged
 from starloom.schemas import STG_CLIENTES_FIELDS, STG_REGIONES_FIELDS, STG_VENTAS_FIELDS
+from starloom.sources.warehouse import new_work_dir
+
+from .helpers import rows, same_bag
 
 
 def frame(spark, key, fields, rows):
@@ -53,7 +58,7 @@ def test_strict_load_golden(spark):
     facts = {r.ordernumber: r for r in staged.staged_fact_rows(out.star).collect()}
     assert str(facts[10].sales) == "20.01"
     assert (facts[11].sales, facts[11].country_normalized, facts[11].cliente_id) == (None, "UNKNOWN", "-1")
-    summary = {r.delivery_id: r for r in staged.delivery_summary(ventas, clientes, out).collect()}
+    summary = {r.delivery_id: r for r in staged.delivery_summary(out).collect()}
     assert (summary[2].facts_new, summary[2].facts_skipped, summary[2].customers_updated) == (2, 1, 1)
     assert not summary[3].accepted and not summary[4].accepted
     changes = {(r.cliente_id, r.delivery_id): r for r in staged.customer_attribute_changes(out).collect()}
@@ -66,3 +71,48 @@ def test_long_name_without_an_id_fails_the_delivery(spark):
     clientes = frame(spark, "delivery_id", STG_CLIENTES_FIELDS, [dict(delivery_id=1, line_no=2, cliente_id=" ", nombre="x" * 201)])
     ventas = frame(spark, "delivery_id", STG_VENTAS_FIELDS, [])
     assert [tuple(r) for r in staged.delivery_checks(ventas, clientes).checks.collect()] == [(1, "too_long")]
+
+
+def test_two_runs_store_the_star_of_one_run(spark):
+    # Invented customers and sales for the test. Delivery 2 relies on a customer of delivery 1,
+    # delivery 3 on one that only the rejected delivery 4 lists.
+    base = dict(orderdate="2/23/2003 0:00", productcode="P1", productline="Cars", country_normalized="Spain")
+    clientes = frame(spark, "delivery_id", STG_CLIENTES_FIELDS, [
+        dict(delivery_id=1, line_no=2, cliente_id="7", nombre="Acme", ciudad="Madrid"),
+        dict(delivery_id=2, line_no=2, cliente_id="8", nombre="Beta", ciudad="Lyon"),
+        dict(delivery_id=4, line_no=2, cliente_id="9", nombre="", ciudad="Rome"),
+        dict(delivery_id=5, line_no=2, cliente_id="7", nombre="Acme", ciudad="Vigo"),
+    ])
+    ventas = frame(spark, "delivery_id", STG_VENTAS_FIELDS, [
+        dict(delivery_id=1, line_no=2, ordernumber="1", orderlinenumber="1", sales="1", msrp="5", cliente_id="7", **base),
+        dict(delivery_id=2, line_no=2, ordernumber="1", orderlinenumber="1", sales="2", msrp="6", cliente_id="7", **base),
+        dict(delivery_id=2, line_no=3, ordernumber="2", orderlinenumber="1", sales="3", msrp="6", cliente_id="7", **base),
+        dict(delivery_id=3, line_no=2, ordernumber="3", orderlinenumber="1", sales="4", msrp="7", cliente_id="9", **base),
+    ])
+    regiones = frame(spark, "revision", STG_REGIONES_FIELDS, [dict(revision=1, line_no=2, country_normalized="Spain")])
+    once = staged.staged_star(ventas, clientes, regiones)
+    path = new_work_dir(spark, "strict-test")
+    first = "delivery_id <= 1"
+    staged.StrictWarehouse(spark, path).load(ventas.where(first), clientes.where(first), regiones)
+    store = staged.StrictWarehouse(spark, path)
+    # A load that stopped before its ledger entry: its rows stay invisible.
+    left = store.staged().star.fact_ventas.withColumn("ordernumber", F.lit(2))
+    left.write.parquet(f"{path}/fact_ventas/load=stopped")
+    for _ in range(2):  # loading again adds nothing
+        store.load(ventas, clientes, regiones)
+        twice = store.staged()
+        for name, table in once.star.tables().items():
+            assert same_bag(rows(table), rows(twice.star.table(name))), name
+        assert same_bag(rows(once.outcome.checks), rows(twice.outcome.checks))
+    assert {tuple(r) for r in once.outcome.checks.collect()} == {(3, "unknown_customer"), (4, "name_missing")}
+    facts = {r.ordernumber: r for r in staged.described_facts(twice.star).collect()}
+    assert {k: (r.delivery_id, str(r.sales), str(r.msrp), r.ciudad) for k, r in facts.items()} == {
+        1: (1, "1.00", "6.00", "Vigo"), 2: (2, "3.00", "6.00", "Vigo")
+    }
+
+
+def test_middle_delivery_belongs_to_the_first_half(spark):
+    ids = spark.range(1, 6).withColumnRenamed("id", "delivery_id")
+    assert staged.middle_delivery(ids, ids) == 3
+    assert staged.middle_delivery(ids.where("delivery_id > 1"), ids.limit(0)) == 3
+    assert staged.middle_delivery(ids.limit(0), ids.limit(0)) is None
