@@ -3,13 +3,15 @@
 The folder holds one Parquet table per source (``ventas_raw.parquet``,
 ``stg_ventas.parquet``, ``stg_clientes.parquet``, ``stg_regiones.parquet``).
 Every job reads whole tables and returns a lazy DataFrame; jobs that store
-something (a warehouse, a report file, an export) write under a fresh folder
-inside the cluster's shared folder (``spark.checkpoint.dir``).
+something write inside the cluster's shared folder (``spark.checkpoint.dir``).
+Warehouses and stage copies have one folder per state of their input files, so
+a job that was stopped goes on where it was, also in a new session; reports and
+exports get a fresh folder each time. Only one session at a time may load the
+same input.
 """
 
 from __future__ import annotations
 
-import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,30 +32,34 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "ventas_raw")
 
 
-def warehouse_dir(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """The warehouse folder a job keeps for ``data_dir`` inside the shared folder."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{wh.shared_dir(spark)}/starloom/{kind}-{tag}"
+def kept_dir(spark: SparkSession, data_dir: str, kind: str, *tables: str) -> str:
+    """The folder a job keeps for these source tables of ``data_dir``."""
+    return wh.kept_dir(spark, kind, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables])
 
 
-def lenient_star(spark: SparkSession, data_dir: str):
-    """The lenient star of every raw file of ``data_dir``, as stored in its warehouse.
+def lenient_store(spark: SparkSession, data_dir: str) -> lenient.LenientWarehouse:
+    """The warehouse of every raw file of ``data_dir``, loaded where it is not yet.
 
     The first call loads every file; later calls only apply files the ledger
     does not list yet (an anti join on ``batch_id``), so reports share one load.
     """
     with _LOAD_LOCK:
-        store = lenient.LenientWarehouse(spark, warehouse_dir(spark, data_dir, "lenient"))
+        store = lenient.LenientWarehouse(spark, kept_dir(spark, data_dir, "lenient", "ventas_raw"))
         store.load(raw_sales(spark, data_dir))
-        return store.star()
+        return store
+
+
+def lenient_star(spark: SparkSession, data_dir: str):
+    """The lenient star of every raw file of ``data_dir``, as stored in its warehouse."""
+    return lenient_store(spark, data_dir).star()
 
 
 # -- cleaning ---------------------------------------------------------------
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, deduplicated sales rows from the raw files (first line per grain)."""
-    return clean_ops.clean_sales(raw_sales(spark, data_dir))
+    """Typed, deduplicated sales rows from the raw files (first line per grain), stored as a table."""
+    return wh.stored(clean_ops.clean_sales(raw_sales(spark, data_dir)), "clean-sales")
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,15 +155,13 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lenient_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every raw file into a fresh warehouse and return the stored facts with natural keys.
+    """Load every raw file into the stored star and return its facts with natural keys.
 
     The load creates the five tables, applies files in ascending ``batch_id``
     (rejected files write nothing and are quarantined), writes dimensions
     before facts and records each file in a ledger.
     """
-    store = lenient.LenientWarehouse(spark, wh.new_work_dir(spark, "lenient-load"))
-    store.load(raw_sales(spark, data_dir))
-    return lenient.stored_fact_rows(store.star())
+    return lenient.stored_fact_rows(lenient_star(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,24 +185,22 @@ def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw file and failing check, how many cleaned rows break it."""
-    return lenient.batch_validation_report(raw_sales(spark, data_dir))
+    """Per raw file and failing check, how many cleaned rows break it; stores the lines of such files as quarantine."""
+    raw = raw_sales(spark, data_dir)
+    violations = wh.stored(lenient.batch_validation_report(raw), "validation")
+    wh.stored(lenient.quarantine_rows(raw, violations), "quarantine")
+    return violations
 
 
 def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file: accepted, cleaned rows and what it added to each table (from the ledger)."""
-    with _LOAD_LOCK:
-        store = lenient.LenientWarehouse(spark, warehouse_dir(spark, data_dir, "lenient"))
-        store.load(raw_sales(spark, data_dir))
-        return store.ledger().drop("attempt")
+    return lenient_store(spark, data_dir).ledger().drop("attempt")
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of rejected files with the checks their file fails (the warehouse quarantine)."""
-    with _LOAD_LOCK:
-        store = lenient.LenientWarehouse(spark, warehouse_dir(spark, data_dir, "lenient"))
-        store.load(raw_sales(spark, data_dir))
-        return store.quarantine().select("batch_id", "line_no", "source_file", "reasons")
+    lines = lenient_store(spark, data_dir).quarantine()
+    return lines.select("batch_id", "line_no", "source_file", "reasons")
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +270,8 @@ def staged_star(spark: SparkSession, data_dir: str):
     from starloom.plans import staged
 
     with _LOAD_LOCK:
-        store = staged.StrictWarehouse(spark, warehouse_dir(spark, data_dir, "strict"))
+        folder = kept_dir(spark, data_dir, "strict", "stg_ventas", "stg_clientes", "stg_regiones")
+        store = staged.StrictWarehouse(spark, folder)
         store.load(*staged_inputs(spark, data_dir))
         return store.staged()
 
@@ -486,14 +489,14 @@ def run_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file (run): row counts of the stored raw and transformed stage copies."""
     from starloom.plans import etl
 
-    return etl.run_stages(spark, raw_sales(spark, data_dir), wh.new_work_dir(spark, "runs"))
+    return etl.run_stages(spark, raw_sales(spark, data_dir), kept_dir(spark, data_dir, "runs", "ventas_raw"))
 
 
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, clean, load batch by batch and export; return post-load table row counts."""
     from starloom.plans import etl
 
-    return etl.end_to_end(spark, raw_sales(spark, data_dir), wh.new_work_dir(spark, "etl"))
+    return etl.end_to_end(spark, raw_sales(spark, data_dir), kept_dir(spark, data_dir, "etl", "ventas_raw"))
 
 
 def jdbc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

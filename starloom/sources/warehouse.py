@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.star import Star
@@ -35,6 +36,20 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/starloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def kept_dir(spark: SparkSession, name: str, inputs: list[str]) -> str:
+    """The folder that a job keeps for these input tables, the same in every session.
+
+    It lies under the configured ``spark.checkpoint.dir`` itself (a session's own
+    subfolder would be lost to the next session). Its name covers path, size and
+    time of every input file, so replaced data gets a new folder instead of
+    being taken for what was loaded before.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(inputs)
+    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")).first().hash or 0
+    return f"{root.rstrip('/')}/starloom/{name}-{state & (2**64 - 1):016x}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared folder and read it back.
 
