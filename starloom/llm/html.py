@@ -1,11 +1,12 @@
 """Main text of web pages by consensus of each host's pages.
 
-Pages of one host share templates. Every page scores its containers by the
-text they hold; the path of the best one, with numbers in class names
-generalised, is the page's vote. Votes are counted per host in Spark, and the
-text is then taken from the winning paths. So a page whose own best guess is
-wrong, such as one with a short article beside a long list of links, is read
-like its neighbours.
+Pages of one host share templates. Every page votes for the lowest container
+around all its text outside of links and asides, by its path with numbers in
+class names generalised. Short text that other pages of the host repeat, such
+as a copyright line, does not widen the choice. Votes are counted per host in
+Spark, and the text is then taken from the winning paths. So a page whose own
+best guess is wrong, such as one with a short article beside a long list of
+teasers, is read like its neighbours.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
 
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +50,11 @@ ASIDE_WORDS = frozenset(
 )
 #: Words before one of these that say an article has, or lacks, such an element.
 ABOUT_OTHERS = frozenset("has have no with without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Share of a page's text that may be left out of its vote if the host's pages repeat it.
+STRAY = 0.1
+#: Pages that must hold the same stray text for it to count as repeated.
+REPEATED = 3
 
 
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
@@ -62,25 +70,31 @@ def _label(tag: str, attributes: str) -> tuple[str, bool]:
     return tag + classes, aside
 
 
-def pieces(html: str) -> Iterator[tuple[str, str, bool]]:
-    """``(container path, text, in a link)`` of all text outside of asides; a break between blocks is a single space.
+def pieces(html: str) -> Iterator[tuple[str, str, bool, bool]]:
+    """``(container path, text, in a link, in a heading)`` of all text outside of asides.
 
-    Elements left open are closed by the end of one around them.
+    A break between blocks is a single space. Elements left open are closed by
+    the end of one around them. A page's title often links to the page itself,
+    so text in an ``h1`` element does not count as in a link.
     """
     stack: list[tuple[str, str, bool]] = []  # tag, container path, beside the article
-    path, skipped, links, at = "", False, 0, 0
+    path, skipped, links, heading, at = "", False, 0, "", 0
     for m in _MARKUP.finditer(html):
         if m.start() > at and not skipped:
-            yield path, unescape(html[at : m.start()]), links > 0
+            yield path, unescape(html[at : m.start()]), links > 0 and heading != "h1", heading != ""
         at = m.end()
         tag = m["tag"]
         if tag is None:
             continue
         tag = tag.lower()
         if tag not in INLINE and not skipped:
-            yield path, " ", False
+            yield path, " ", False, False
         if tag == "a":
             links = 0 if m["end"] else 1
+        elif tag in HEADINGS:
+            heading = "" if m["end"] else tag
+        elif tag in CONTAINERS or tag == "p":
+            heading = ""
         if tag in VOID or tag in INLINE:
             continue
         if m["end"]:
@@ -102,49 +116,95 @@ def pieces(html: str) -> Iterator[tuple[str, str, bool]]:
             stack.pop()
         path, skipped = (stack[-1][1], stack[-1][2]) if stack else ("", False)
     if not skipped:
-        yield path, unescape(html[at:]), links > 0
+        yield path, unescape(html[at:]), links > 0 and heading != "h1", heading != ""
 
 
-def best_path(html: str) -> str:
-    """Path of the container that holds the most text outside of links; half of it also counts for the next one up.
+def _around(paths: list[str]) -> str:
+    """Path of the lowest container that holds all of ``paths``."""
+    shared = commonprefix([min(paths), max(paths)])
+    if all(p == shared or p.startswith(shared + "/") for p in paths):
+        return shared
+    return shared.rpartition("/")[0]
+
+
+def _semantic(path: str, tag: str) -> str | None:
+    """Path of the outermost ``tag`` element on ``path``."""
+    steps = path.split("/")
+    for i, step in enumerate(steps):
+        if step.partition(".")[0] == tag:
+            return "/".join(steps[: i + 1])
+    return None
+
+
+def _choices(found: list[tuple[str, str, bool, bool]]) -> tuple[str, str | None, int | None]:
+    """``(path, inner path, hash of the stray text)`` of a page's pieces.
 
-    A container inside an ``article`` or ``main`` element stands for that whole element.
+    The path is that of the lowest container around all text outside of links.
+    The inner one leaves out stray text: the shortest texts without a heading,
+    ``STRAY`` of the page at most. If ``article`` or else ``main`` elements
+    hold most of the text, they stand for the page and nothing is stray.
     """
-    scores: dict[str, float] = {}
-    for path, text, linked in pieces(html):
-        if not linked and not text.isspace():
-            scores[path] = scores.get(path, 0) + len(text)
-            above = path.rpartition("/")[0]
-            scores[above] = scores.get(above, 0) + len(text) / 2
-    best = max(scores, key=lambda p: (scores[p], p), default="")
-    steps = best.split("/")
+    sizes: dict[str, int] = {}
+    headed = set()
+    for path, text, linked, heading in found:
+        if text and not linked and not text.isspace():
+            sizes[path] = sizes.get(path, 0) + len(text)
+            if heading:
+                headed.add(path)
+    if not sizes:
+        return "", None, None
+    total = sum(sizes.values())
     for tag in ("article", "main"):
-        for i, step in enumerate(steps):
-            if step.partition(".")[0] == tag:
-                return "/".join(steps[: i + 1])
-    return best
+        inside = {p: _semantic(p, tag) for p in sizes if f"/{tag}" in p}
+        if 2 * sum(sizes[p] for p, element in inside.items() if element) >= total:
+            return _around([element for element in inside.values() if element]), None, None
+    whole = _around(list(sizes))
+    stray, left = set(), STRAY * total
+    for path in sorted(sizes.keys() - headed, key=lambda p: (sizes[p], p)):
+        left -= sizes[path]
+        if left < 0:
+            break
+        stray.add(path)
+    inner = _around([p for p in sizes if p not in stray])
+    if inner == whole:
+        return whole, None, None
+    stray = {p for p in stray if p != inner and not p.startswith(inner + "/")}
+    outside = [f"{p} {' '.join(t.split())}" for p, t, linked, _ in found if p in stray and not linked]
+    return whole, inner, xxhash.xxh64_intdigest(_NUMBER.sub("0", "\n".join(outside)).encode("utf-8", "replace")) - 2**63
 
 
-def text_at(html: str, paths: list[str]) -> str:
-    """Text of the first of ``paths`` that holds any, blocks joined and white space collapsed to single spaces."""
-    found = [(path, text) for path, text, _ in pieces(html)]
+def best_path(html: str) -> str:
+    """Path of the lowest container that holds all text outside of links and asides.
+
+    If ``article`` or ``main`` elements hold most of it, the path leads to them.
+    """
+    return _choices(list(pieces(html)))[0]
+
+
+def _text(found: list[tuple[str, str, bool, bool]], paths: list[str]) -> str:
     for wanted in paths:
         below = wanted + "/"
-        text = " ".join("".join(t for p, t in found if p == wanted or p.startswith(below)).split())
+        text = " ".join("".join(t for p, t, *_ in found if p == wanted or p.startswith(below)).split())
         if text:
             return text
     return ""
 
 
+def text_at(html: str, paths: list[str]) -> str:
+    """Text of the first of ``paths`` that holds any, blocks joined and white space collapsed to single spaces."""
+    return _text(list(pieces(html)), paths)
+
+
 def extract_pages(
     pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_votes: float = 0.1
 ) -> DataFrame:
     """``(id, url, text)`` for each row of ``pages``.
 
     The host is taken from the address; pages without one share a host. Paths
-    with at least ``least_votes`` of a host's votes win, so hosts may have
-    several templates; a page is read at the first of them that it fills, else
-    at its own best path. Null or empty pages have empty text and no vote, and
+    with at least ``least_votes`` of a host's votes, and more than one, win, so
+    hosts may have several templates. A page is read at its own best path if
+    that is among them, else at the first of them that it fills, else at its
+    own best path all the same. Null or empty pages have empty text and no vote, and
     copies of a page vote once. Other columns of ``pages`` are not read.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
@@ -154,23 +214,31 @@ def extract_pages(
 
     def vote(on_host, page_hash, html):
         if html:
-            yield on_host, page_hash, best_path(html)
+            yield on_host, page_hash, *_choices(list(pieces(html)))
 
-    votes = map_rows(read.select("host", text_key("html"), "html"), vote, "host string, page long, path string")
-    counted = votes.distinct().groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes"))
+    votes = map_rows(
+        read.select("host", text_key("html"), "html"), vote, "host string, page long, path string, inner string, stray long"
+    )
+    counted = votes.distinct().groupBy("host", "path", "inner", "stray").agg(F.count(F.lit(1)).alias("votes"))
+    repeated = F.isnotnull("inner") & (F.col("votes") >= REPEATED)
+    counted = counted.groupBy("host", F.when(repeated, F.col("inner")).otherwise(F.col("path")).alias("path")).agg(
+        F.sum("votes").alias("votes")
+    )
     counted = stored(counted, "html-votes")
     totals = counted.groupBy("host").agg(F.sum("votes").alias("total"))
     winners = (
         counted.join(totals, "host")
-        .where(F.col("votes") >= least_votes * F.col("total"))
+        .where((F.col("votes") >= least_votes * F.col("total")) & (F.col("votes") > 1))
         .groupBy("host")
         .agg(F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))["path"].alias("paths"))
     )
     winners = stored(winners, "html-paths")
 
     def extract(page_id, url, html, paths):
-        text = text_at(html, paths or []) if html else ""
-        yield page_id, url, text or (text_at(html, [best_path(html)]) if html else "")
+        found = list(pieces(html or ""))
+        whole, inner, _ = _choices(found)
+        agreed = [p for p in (whole, inner) if p in (paths or [])]
+        yield page_id, url, _text(found, [*agreed, *(paths or []), whole])
 
     id_type = pages.schema[id_col].dataType.simpleString()
     joined = read.join(winners, "host", "left").select("id", "url", "html", "paths")

@@ -43,6 +43,26 @@ def test_hosts_vote(spark):
     assert html.extract_pages(pages.limit(0)).count() == 0
 
 
+def test_articles_without_article_element_are_whole(spark):
+    texts = [" ".join(f"word{chr(97 + i)}{j}" for j in range(60)) for i in range(8)]
+    head = "<div class=post><h1>{}</h1><div class=text><p>{}</div></div>"
+    linked = "<div class=post><h1><a href=/x>{}</a></h1><div class=text><p>{}</div></div>"
+    halves = "<div class=story><section class=first><p>{}</section><section class=second><p>{}</section></div>"
+    rows, wanted = [], {}
+    for i, text in enumerate(texts):
+        cut = text.index(" ", len(text) * 2 // 5)
+        for k, (wrap, parts) in enumerate([(head, ("Head", text)), (linked, ("Head", text)), (halves, (text[:cut], text[cut + 1 :]))]):
+            body = wrap.format(*parts)
+            assert html.text_at(page(body, "{}"), [html.best_path(page(body, "{}"))]) == " ".join(parts)
+            foot = "<div class=bottom>Copyright 2020 Example</div>"
+            rows.append((10 * k + i, f"http://h{k}.example.com/{i}", page(body + foot, "{}")))
+            wanted[10 * k + i] = " ".join(parts)
+            rows.append((100 + 10 * k + i, f"http://all.example.com/{k}/{i}", page(body + foot, "{}")))
+            wanted[100 + 10 * k + i] = " ".join(parts)
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["id"]: r["text"] for r in html.extract_pages(pages).collect()} == wanted
+
+
 def test_very_long_and_broken_pages():
     assert html.text_at("<div>" * 3000 + "deep", ["/div" * 3000]) == "deep"
     assert len(html.text_at("<body>" + "<p>word " * 200_000, ["/body"]).split()) == 200_000
