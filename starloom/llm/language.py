@@ -18,8 +18,10 @@ from starloom.sources.warehouse import stored
 
 #: Trigram features; each trigram is hashed to one of them.
 FEATURES = 1 << 14
-#: Labelled documents the trigram model is fitted on, about.
-SAMPLE = 20_000
+#: Distinct texts of each language that the trigram model is fitted on, about.
+SAMPLE = 5_000
+#: Distinct texts with which a label is a language, however large the corpus is.
+ENOUGH = 10
 #: Trigrams whose evidence counts in full; overlapping trigrams of long texts are not independent.
 FULL_EVIDENCE = 200
 #: How often declared languages and address suffixes are right.
@@ -42,31 +44,42 @@ def trigrams(text: str) -> np.ndarray:
 
 
 def fit_languages(docs: DataFrame, text_col: str, label_col: str, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log likelihood of each feature in each, from about ``sample`` labelled documents.
+    """Languages, and the log likelihood of each feature in each, from about ``sample`` distinct texts of each language.
 
-    The sample is chosen by a hash of the text, so reruns agree. Languages with
-    under one in a thousand of its documents are left out as mislabelled.
+    The texts are chosen by their hash, so reruns agree, and copies of a text
+    count once. Labels with under ``ENOUGH`` distinct texts are left out as
+    mislabelled if they are also under one in a thousand of all.
     """
     labelled = docs.where(F.isnotnull(label_col) & F.isnotnull(text_col)).select(
-        F.lower(label_col).alias("label"), F.col(text_col).alias("text")
+        F.lower(label_col).alias("label"), text_key(text_col).alias("text_hash"), F.col(text_col).alias("text")
+    )
+    texts = stored(
+        labelled.select("label", "text_hash").distinct().groupBy("label").agg(F.count(F.lit(1)).alias("texts")), "language-labels"
+    )
+    total = texts.agg(F.sum("texts")).first()[0] or 0
+    languages = texts.where((F.col("texts") >= ENOUGH) | (F.col("texts") * 1000 >= total))
+    names = sorted(r["label"] for r in languages.select("label").collect())
+    # A second hash, so that the choice does not depend on how rows are dealt out by the first.
+    place = F.pmod(F.xxhash64("text_hash", F.lit("sample")), F.lit(1 << 53)) / float(1 << 53)
+    chosen = (
+        labelled.join(F.broadcast(languages), "label")
+        .where(place * F.col("texts") < sample)
+        .groupBy("label", "text_hash").agg(F.first("text").alias("text"))
+        .select("label", "text")
     )
-    share = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), 1_000_000) < int(share * 1_000_000))
 
     def row(label, text):
         features, counts = np.unique(trigrams(text), return_counts=True)
-        yield label, -1, 1
         yield from ((label, f, c) for f, c in zip(features.tolist(), counts.tolist()))
 
     sums = stored(
         map_rows(chosen, row, "label string, feature int, n long").groupBy("label", "feature").agg(F.sum("n").alias("n")),
         "language-counts",
     )
-    documents = {r["label"]: r["n"] for r in sums.where("feature < 0").orderBy(F.desc("n")).limit(1000).collect()}
-    names = sorted(x for x, n in documents.items() if n * 1000 >= sum(documents.values()))
+    columns = {name: i for i, name in enumerate(names)}
     counts = np.full((FEATURES, len(names)), 0.5)
-    for r in sums.where(F.col("label").isin(names) & (F.col("feature") >= 0)).collect():
-        counts[r["feature"], names.index(r["label"])] += r["n"]
+    for r in sums.toLocalIterator():
+        counts[r["feature"], columns[r["label"]]] += r["n"]
     return names, np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 

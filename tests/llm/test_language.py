@@ -37,3 +37,18 @@ def test_no_labels_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "some text", None, "s")], "doc_id long, text string, lang string, source string")
     assert language.identify_languages(docs).select("language", "kept").collect() == [(None, False)]
     assert language.identify_languages(docs.limit(0)).count() == 0
+
+
+def test_rare_languages_and_frequent_copies(spark):
+    """A language with few texts is known, also beside one text that makes up much of the corpus. All texts are made up."""
+    common = "concat_ws(' ', transform(sequence(1, 30), i -> element_at(array('the', 'with', 'house', 'water', 'thing'), int(1 + pmod(hash(id, i), 5)))))"
+    rare = common.replace("'the', 'with', 'house', 'water', 'thing'", "'ząb', 'łódź', 'święto', 'gęś', 'źródło'")
+    docs = (
+        spark.range(20_000).selectExpr("id doc_id", f"{common} text", "'en' lang", "'a' source")
+        .union(spark.range(20_000, 30_000).selectExpr("id", "'the same water in the same house'", "'en'", "'a'"))
+        .union(spark.range(30_000, 30_015).selectExpr("id", f"{rare}", "'pl'", "'a'"))
+        .union(spark.range(30_015, 30_020).selectExpr("id", f"{rare}", "cast(null as string)", "'a'"))
+    )
+    found = language.identify_languages(docs)
+    assert {tuple(r) for r in found.where("id >= 30000").select("language", "kept").collect()} == {("pl", True)}
+    assert found.where("id < 30000 and language = 'en'").count() == 30_000
