@@ -71,13 +71,14 @@ def format_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, int, int, int, int]]:
-    """``(pattern, value, kind, start, end)`` of every identifier-like value and its context.
+def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, int, int, int, int, int, bool]]:
+    """``(pattern, value, kind, start, end, digits, at_sign)`` of every identifier-like value and its context.
 
     The pattern is the two words before the value, in lower case. Besides the
     given spans, runs of words with a digit or an at sign are values, with
-    kind -1. ``value`` is a hash of the characters. The first word of a text
-    has no context and is left out.
+    kind -1. ``value`` is a hash of the characters, ``digits`` their number of
+    digits, and ``at_sign`` tells whether one is an at sign. The first word of
+    a text has no context and is left out.
     """
     if not spans and not _DIGIT.search(text) and "@" not in text:
         return []
@@ -108,7 +109,9 @@ def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, in
         i = bisect_right(starts, a) - 1
         if i > 0 and a < b:
             before = " ".join(text[x:y] for x, y in words[max(0, i - 2) : i]).lower()
-            out.append((before, xxhash.xxh64_intdigest(text[a:b].encode()) - 2**63, kind, a, b))
+            value = text[a:b]
+            key = xxhash.xxh64_intdigest(value.encode()) - 2**63
+            out.append((before, key, kind, a, b, len(_DIGIT.findall(value)), "@" in value))
     return out
 
 
@@ -138,10 +141,9 @@ def _trusted_patterns(edges: DataFrame, rounds: int, precision: float, support:
     return best.select("pattern", F.col("best.kind").alias("kind"))
 
 
-def _fits(kind: Column, text: Column) -> Column:
+def _fits(kind: Column, digits: Column, at_sign: Column) -> Column:
     """Whether a value could be of the kind its context suggests."""
-    digits = F.length(F.regexp_replace(text, "[^0-9]", ""))
-    fits = (kind == 0) & text.contains("@")
+    fits = (kind == 0) & at_sign
     for name, (low, high) in CONTEXT_DIGITS.items():
         fits = fits | ((kind == KINDS.index(name)) & digits.between(low, high))
     return fits
@@ -168,8 +170,7 @@ def find_personal_data(
     def row(key, text_hash, text):
         text = text or ""
         spans = format_spans(text)
-        seen = [(p, v, k, a, b, text[a : min(b, a + 64)] if k < 0 else None) for p, v, k, a, b in mentions(text, spans)]
-        yield key, text_hash, spans, seen
+        yield key, text_hash, spans, mentions(text, spans)
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = stored(
@@ -177,7 +178,7 @@ def find_personal_data(
             docs.select(F.col(id_col), text_key(text_col), F.col(text_col)),
             row,
             f"id {id_type}, text_hash long, base array<struct<kind: int, start: int, end: int>>, seen array<"
-            "struct<pattern: string, value: long, kind: int, start: int, end: int, text: string>>",
+            "struct<pattern: string, value: long, kind: int, start: int, end: int, digits: int, at_sign: boolean>>",
         ),
         "pii-spans",
     )
@@ -189,7 +190,7 @@ def find_personal_data(
     added = (
         seen.where("kind < 0")
         .join(patterns, "pattern")
-        .where(_fits(F.col("as_kind"), F.col("text")))
+        .where(_fits(F.col("as_kind"), F.col("digits"), F.col("at_sign")))
         .groupBy(F.struct("id", "text_hash").alias("_key"))
         .agg(F.array_sort(F.collect_set(F.struct(F.col("as_kind").alias("kind"), "start", "end"))).alias("found"))
     )

@@ -66,6 +66,17 @@ def test_contexts_add_unseen_identifiers(spark):
     assert texts[302] == "mail <EMAIL> or x@y" and texts[300] is None and texts[301] == ""
 
 
+def test_long_values_are_judged_whole(spark):
+    rows = [(i, f"word {i} please ring me on +1 (555) 010-{1000 + i} today") for i in range(20)]
+    rows += [(100 + i, f"item {i} was sent to ab{i}@c.example today") for i in range(20)]
+    words = " ".join(f"part{i % 10}" for i in range(40))
+    late = "x1" * 40 + "@host"
+    rows += [(200, f"then ring me on {words} again"), (201, f"it was sent to {late} again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    added = {r["id"]: [tuple(s) for s in r["found"]] for r in pii.find_personal_data(docs).collect() if r["found"]}
+    assert added == {201: [(0, 15, 15 + len(late))]}
+
+
 def test_empty_table(spark):
     docs = corpus(spark).limit(0)
     assert pii.mask_personal_data(docs, pii.find_personal_data(docs)).count() == 0
