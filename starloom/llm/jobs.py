@@ -7,20 +7,23 @@ with production settings, and returns its result as a table of plain columns.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import chat, html, language, mixing, passages, pii, quality, sentencepiece, simhash, topk
+from starloom.llm import bytepair, chat, html, language, mixing, passages, pii, quality, sentencepiece, simhash, topk
+from starloom.llm.text import map_rows
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_model(folder: str | None = None) -> bytes:
-    """The byte-pair model in ``folder``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+def tokenizer_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """The file ``name`` in ``folder``, by default the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -115,3 +118,18 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def byte_pair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text that they decode to.
+
+    ``ids_sha256`` covers the ids as little-endian 32-bit integers.
+    """
+    tokenizer = tokenizer_model(name="byte_bpe_50k.json")
+    encoded = bytepair.encode_documents(_table(spark, data_dir, "documents"), tokenizer)
+
+    def digests(doc, ids):
+        decoded = bytepair.codec(tokenizer).decode(ids)
+        yield doc, len(ids), sha256(np.array(ids, "<u4").tobytes()).hexdigest(), sha256(decoded.encode()).hexdigest()
+
+    return map_rows(encoded.select("id", "ids"), digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
