@@ -4,10 +4,10 @@ The folder holds one Parquet table per source (``ventas_raw.parquet``,
 ``stg_ventas.parquet``, ``stg_clientes.parquet``, ``stg_regiones.parquet``).
 Every job reads whole tables and returns a lazy DataFrame; jobs that store
 something write inside the cluster's shared folder (``spark.checkpoint.dir``).
-Warehouses and stage copies have one folder per state of their input files, so
-a job that was stopped goes on where it was, also in a new session; reports and
-exports get a fresh folder each time. Only one session at a time may load the
-same input.
+Warehouses and stage copies have one folder per ``data_dir``. They follow its
+files: a job that was stopped goes on where it was, also in a new session, and
+only files that are new or have changed are read again. Only one session at a
+time may load the same input.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import clean as clean_ops
 from starloom.plans import lenient, reports
+from starloom.plans.synced import SyncedWarehouse
 from starloom.sources import warehouse as wh
 
 _LOAD_LOCK = threading.Lock()
@@ -32,20 +33,21 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "ventas_raw")
 
 
-def kept_dir(spark: SparkSession, data_dir: str, kind: str, *tables: str) -> str:
-    """The folder a job keeps for these source tables of ``data_dir``."""
-    return wh.kept_dir(spark, kind, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables])
+def source_state(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A fingerprint of the files of these source tables."""
+    return wh.source_state(spark, [f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables])
 
 
-def lenient_store(spark: SparkSession, data_dir: str) -> lenient.LenientWarehouse:
-    """The warehouse of every raw file of ``data_dir``, loaded where it is not yet.
+def lenient_store(spark: SparkSession, data_dir: str) -> SyncedWarehouse:
+    """The warehouse of every raw file of ``data_dir``, brought up to date.
 
-    The first call loads every file; later calls only apply files the ledger
-    does not list yet (an anti join on ``batch_id``), so reports share one load.
+    The first call loads every file. Later calls, also of other sessions, load
+    what is new, replace what has changed and take out what is gone; where the
+    table is as it was, they read nothing of it. So all reports share one load.
     """
     with _LOAD_LOCK:
-        store = lenient.LenientWarehouse(spark, kept_dir(spark, data_dir, "lenient", "ventas_raw"))
-        store.load(raw_sales(spark, data_dir))
+        store = SyncedWarehouse(spark, wh.warehouse_dir(spark, "lenient", data_dir))
+        store.sync(raw_sales(spark, data_dir), source_state(spark, data_dir, "ventas_raw"))
         return store
 
 
@@ -194,7 +196,7 @@ def batch_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file: accepted, cleaned rows and what it added to each table (from the ledger)."""
-    return lenient_store(spark, data_dir).ledger().drop("attempt")
+    return lenient_store(spark, data_dir).ledger()
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,13 +218,21 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every raw file, withdraw the one that stored the most facts, and return the facts that remain."""
-    raw = raw_sales(spark, data_dir)
-    store = lenient.LenientWarehouse(spark, wh.new_work_dir(spark, "lenient-withdrawal"))
-    store.load(raw)
+    return lenient.stored_fact_rows(_without_largest_file(spark, data_dir).star())
+
+
+def _without_largest_file(spark: SparkSession, data_dir: str) -> SyncedWarehouse:
+    store = SyncedWarehouse(spark, wh.new_work_dir(spark, "withdrawal"))
+    store.sync(raw_sales(spark, data_dir))
     batch_id = lenient.largest_file(store.ledger())
     if batch_id is not None:
-        store.withdraw(raw, batch_id)
-    return lenient.stored_fact_rows(store.star())
+        store.withdraw(batch_id)
+    return store
+
+
+def productline_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which raw file changed which figure of the product-line report, the last step withdrawing the largest file."""
+    return _without_largest_file(spark, data_dir).productline_report_changes()
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,19 +445,19 @@ def country_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile of the raw fields, also written as a CSV report with header."""
-    from starloom.sources.files import write_csv
+    from starloom.sources.files import write_report
 
     report = _diag().raw_eda_summary(raw_sales(spark, data_dir)).checkpoint(eager=True)
-    write_csv(report.coalesce(1), wh.new_work_dir(spark, "eda-report"))
+    write_report(report.coalesce(1), wh.warehouse_dir(spark, "eda-report", data_dir))
     return report
 
 
 def raw_sales_by_productline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw sales per product line as written, also written as a CSV report in a new folder."""
-    from starloom.sources.files import write_csv
+    """Raw sales per product line as written, also written as the latest version of a CSV report."""
+    from starloom.sources.files import write_report
 
     report = _diag().raw_sales_by_productline(raw_sales(spark, data_dir)).checkpoint(eager=True)
-    write_csv(report.coalesce(1), wh.new_work_dir(spark, "productline-report"))
+    write_report(report.coalesce(1), wh.warehouse_dir(spark, "productline-report", data_dir))
     return report
 
 
@@ -482,21 +492,21 @@ def clean_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean sales table as UTF-8 CSV with header; return its location and row count."""
     from starloom.plans import etl
 
-    return etl.export_clean(spark, clean_sales(spark, data_dir), wh.new_work_dir(spark, "clean-export"))
+    return etl.export_clean(spark, clean_sales(spark, data_dir), wh.warehouse_dir(spark, "clean-export", data_dir))
 
 
 def run_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file (run): row counts of the stored raw and transformed stage copies."""
     from starloom.plans import etl
 
-    return etl.run_stages(spark, raw_sales(spark, data_dir), kept_dir(spark, data_dir, "runs", "ventas_raw"))
+    return etl.run_stages(spark, raw_sales(spark, data_dir), wh.warehouse_dir(spark, "runs", data_dir))
 
 
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, clean, load batch by batch and export; return post-load table row counts."""
     from starloom.plans import etl
 
-    return etl.end_to_end(spark, raw_sales(spark, data_dir), kept_dir(spark, data_dir, "etl", "ventas_raw"))
+    return etl.end_to_end(spark, raw_sales(spark, data_dir), wh.warehouse_dir(spark, "etl", data_dir))
 
 
 def jdbc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

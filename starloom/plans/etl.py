@@ -8,17 +8,15 @@ again: a stopped job restarts from the last finished stage of each run.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.clean import clean_rows
-from starloom.plans.lenient import LenientWarehouse
+from starloom.plans.synced import SyncedWarehouse, file_states
 from starloom.schemas import CLEAN_COLUMNS, RAW_FIELDS, RAW_META
 from starloom.sources import warehouse as wh
-from starloom.sources.files import write_csv
+from starloom.sources.files import write_report
 
 
 def _run_id() -> F.Column:
@@ -30,29 +28,32 @@ def _read_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
-def write_stage(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Append the rows of runs this stage does not hold yet, partitioned by ``run_id``.
+def write_stage(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Append the runs that this stage does not hold yet in their present ``state``; return all rows of the stage.
 
     Each run's rows go to one file, so after a stop a run is whole or absent.
     """
     rows = rows.withColumn("run_id", _run_id())
     wh.ensure_table(spark, path, rows.schema)
-    rows = rows.join(_read_stage(spark, path, rows.schema).select("run_id").distinct(), "run_id", "left_anti")
-    rows.repartition("run_id").write.mode("append").partitionBy("run_id").parquet(path)
+    held = _read_stage(spark, path, rows.schema).select("run_id", "state").distinct()
+    new = rows.join(held, ["run_id", "state"], "left_anti")
+    new.repartition("run_id").write.mode("append").partitionBy("run_id", "state").parquet(path)
+    return _read_stage(spark, path, rows.schema)
 
 
 def run_stages(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Stage copies per run (raw as landed, transformed as cleaned alone) and their row counts.
 
-    A run whose lines all have bad dates has a transformed stage of 0 rows.
+    A run whose lines all have bad dates has a transformed stage of 0 rows. The
+    copies of a run that has changed since are replaced by new ones.
     """
+    states = wh.stored(file_states(raw), "run-states")
     landed = raw.select(*RAW_META, *RAW_FIELDS)
     clean = clean_rows(raw, per_batch=True).select("batch_id", "line_no", *CLEAN_COLUMNS)
     counts = []
     for stage, rows in (("raw", landed), ("transformed", clean)):
-        path = f"{root}/stage={stage}"
-        write_stage(spark, rows, path)
-        kept = _read_stage(spark, path, rows.withColumn("run_id", _run_id()).schema)
+        kept = write_stage(spark, rows.join(states, "batch_id"), f"{root}/stage={stage}")
+        kept = kept.join(states, ["batch_id", "state"], "left_semi")
         counts.append(kept.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows")))
     runs = counts[0]
     transformed = runs.select("run_id").join(counts[1], "run_id", "left")
@@ -63,17 +64,17 @@ def run_stages(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
 
 def export_clean(spark: SparkSession, clean: DataFrame, path: str) -> DataFrame:
     """Write clean rows as UTF-8 CSV with header; return ``uri`` and the number of data lines."""
-    write_csv(clean.select(*CLEAN_COLUMNS), path)
-    written = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path).count()
-    return spark.createDataFrame([(path, written)], "uri string, rows bigint")
+    uri = write_report(clean.select(*CLEAN_COLUMNS), path)
+    written = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(uri).count()
+    return spark.createDataFrame([(uri, written)], "uri string, rows bigint")
 
 
 def end_to_end(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Stage, load every file into the star, export clean rows of accepted files; return row counts."""
+    """Stage, bring the star to the files, export clean rows of accepted files; return row counts."""
     run_stages(spark, raw, f"{root}/runs")
-    store = LenientWarehouse(spark, f"{root}/warehouse")
-    store.load(raw)
-    accepted = store.ledger().where("accepted").select("batch_id")
-    staged = spark.read.parquet(f"{root}/runs/stage=transformed").join(accepted, "batch_id", "left_semi")
-    write_csv(staged.select(*CLEAN_COLUMNS), f"{root}/export-{uuid.uuid4().hex[:12]}")
+    store = SyncedWarehouse(spark, f"{root}/warehouse")
+    store.sync(raw)
+    accepted = store.files().where("accepted").select("batch_id", "state")
+    staged = spark.read.parquet(f"{root}/runs/stage=transformed").join(accepted, ["batch_id", "state"], "left_semi")
+    write_report(staged.select(*CLEAN_COLUMNS), f"{root}/export")
     return store.star().row_counts()

@@ -10,8 +10,9 @@ replayed step can tell what an interrupted one already wrote.
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,18 +37,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/starloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def kept_dir(spark: SparkSession, name: str, inputs: list[str]) -> str:
-    """The folder that a job keeps for these input tables, the same in every session.
+def warehouse_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of the warehouse that a job keeps for the data at ``source``, the same in every session.
 
-    It lies under the configured ``spark.checkpoint.dir`` itself (a session's own
-    subfolder would be lost to the next session). Its name covers path, size and
-    time of every input file, so replaced data gets a new folder instead of
-    being taken for what was loaded before.
+    It lies in ``warehouses`` under the configured ``spark.checkpoint.dir``, apart
+    from intermediate tables, which may be cleared at any time.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{root.rstrip('/')}/warehouses/{name}-{sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def source_state(spark: SparkSession, inputs: list[str]) -> str:
+    """A fingerprint over path, size and time of every file of these input tables."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(inputs)
     state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")).first().hash or 0
-    return f"{root.rstrip('/')}/starloom/{name}-{state & (2**64 - 1):016x}"
+    return f"{state & (2**64 - 1):016x}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -61,6 +65,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, column: str, start: int) -> DataFrame:
+    """``df`` with the numbers ``start``, ``start + 1``, ... in ``column``, without gaps.
+
+    The rows are stored first. Each partition then starts where the one before
+    it ends, so only one count per partition is brought together.
+    """
+    rows = stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rows = rows.withColumn("_part", F.shiftright("_row", 33))
+    parts = rows.groupBy("_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    parts = parts.select("_part", (before - F.col("_first") + start).alias("_shift"))
+    return rows.join(parts, "_part").withColumn(column, F.col("_row") + F.col("_shift")).drop("_row", "_part", "_shift")
+
+
 def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 

@@ -65,12 +65,3 @@ def test_stopped_stage_copies_are_completed(spark, raw, monkeypatch):
                 ("batch-1", "transformed", 1), ("batch-2", "transformed", 1), ("batch-3", "transformed", 1)}
     for _ in range(2):
         assert sorted(rows(etl.run_stages(spark, raw, path))) == sorted(expected)
-
-
-def test_kept_folder_follows_the_state_of_the_input(spark, raw, tmp_path):
-    table = str(tmp_path / "t.parquet")
-    raw.coalesce(1).write.parquet(table)
-    first = wh.kept_dir(spark, "job", [table])
-    assert wh.kept_dir(spark, "job", [table]) == first
-    raw.limit(1).coalesce(1).write.mode("append").parquet(table)
-    assert wh.kept_dir(spark, "job", [table]) != first
