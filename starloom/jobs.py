@@ -13,6 +13,7 @@ time may load the same input.
 from __future__ import annotations
 
 import threading
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -153,6 +154,26 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_products(lenient_star(spark, data_dir), share=0.01)
 
 
+def sales_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How price, volume, new and dropped products changed each product line's yearly sales."""
+    return reports.sales_change_drivers(lenient_star(spark, data_dir))
+
+
+def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of stored customers whose keys are one or two edits apart."""
+    from starloom.plans import customers
+
+    return customers.similar_customers(lenient_star(spark, data_dir))
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers of the last 7, 30 and 365 days for every order date, from stored daily sketches."""
+    from starloom.plans import customers
+
+    days = wh.stored(customers.daily_customers(lenient_star(spark, data_dir)), "daily-customers")
+    return customers.rolling_active_customers(days)
+
+
 # -- lenient load ---------------------------------------------------------------
 
 
@@ -274,16 +295,19 @@ def staged_inputs(spark: SparkSession, data_dir: str):
 def staged_star(spark: SparkSession, data_dir: str):
     """The strict star of every delivery of ``data_dir``, as stored in its warehouse.
 
-    The first call loads every delivery; later calls only apply those that the
-    ledger does not list yet, so all strict reports share one load.
+    The first call loads every delivery; later calls only apply new ones, so all
+    strict reports share one load. Where old deliveries were changed, a new
+    version of the star is built.
     """
     from starloom.plans import staged
 
     with _LOAD_LOCK:
-        folder = kept_dir(spark, data_dir, "strict", "stg_ventas", "stg_clientes", "stg_regiones")
-        store = staged.StrictWarehouse(spark, folder)
-        store.load(*staged_inputs(spark, data_dir))
-        return store.staged()
+        state = source_state(spark, data_dir, "stg_ventas", "stg_clientes", "stg_regiones")
+        folder = wh.warehouse_dir(spark, "strict", data_dir)
+        for version in count(1):
+            store = staged.StrictWarehouse(spark, f"{folder}/{version}")
+            if store.follow(*staged_inputs(spark, data_dir), state):
+                return store.staged()
 
 
 def staged_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,6 +340,16 @@ def staged_star_load_incremental(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def sales_as_of_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts of the daily deliveries with the product and customer values valid on their order date."""
+    from starloom.plans import staged
+
+    store = staged.StrictWarehouse(spark, wh.new_work_dir(spark, "strict-history"))
+    names = ("stg_ventas_diarias", "stg_clientes_diarios", "stg_regiones")
+    store.load(*[read_source(spark, data_dir, name) for name in names])
+    return staged.facts_as_of_order_date(store.staged(), *store.history())
+
+
 def staged_delivery_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, every check it fails (accepted deliveries have no rows)."""
     return staged_star(spark, data_dir).outcome.checks
@@ -402,6 +436,20 @@ def loader_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return lenient_rows.unionByName(strict_rows)
 
 
+def file_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each raw file's values differ from those of all files before it."""
+    from starloom.plans import profiles
+
+    return profiles.file_drift_report(raw_sales(spark, data_dir))
+
+
+def column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the clean sales that determine others."""
+    from starloom.plans import profiles
+
+    return profiles.column_rules(clean_sales(spark, data_dir))
+
+
 # -- diagnostics and raw profiles -------------------------------------------------
 
 
@@ -522,6 +570,16 @@ def jdbc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return jdbc.facts_with_products(spark, url, driver=jdbc.DERBY_DRIVER)
 
 
+def stuck_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that kept an open status for 30 days, from a stream over the raw files."""
+    from starloom.streaming.stuck_lines import report_stuck_lines
+
+    raw = raw_sales(spark, data_dir)
+    landed = spark.readStream.schema(raw.schema).parquet(f"{data_dir.rstrip('/')}/ventas_raw.parquet")
+    work = wh.new_work_dir(spark, "stuck-lines")
+    return report_stuck_lines(landed, f"{work}/reports", f"{work}/checkpoint")
+
+
 def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared sales file of every raw line, with region and customer match flags."""
     from starloom.plans import enrich

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.clean import clean_rows
-from starloom.plans.synced import SyncedWarehouse, file_states
+from starloom.plans.synced import SyncedWarehouse
 from starloom.schemas import CLEAN_COLUMNS, RAW_FIELDS, RAW_META
 from starloom.sources import warehouse as wh
 from starloom.sources.files import write_report
@@ -47,7 +47,7 @@ def run_stages(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     A run whose lines all have bad dates has a transformed stage of 0 rows. The
     copies of a run that has changed since are replaced by new ones.
     """
-    states = wh.stored(file_states(raw), "run-states")
+    states = wh.stored(wh.fingerprints(raw, "batch_id"), "run-states")
     landed = raw.select(*RAW_META, *RAW_FIELDS)
     clean = clean_rows(raw, per_batch=True).select("batch_id", "line_no", *CLEAN_COLUMNS)
     counts = []

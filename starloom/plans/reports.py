@@ -345,3 +345,36 @@ def products_bought_together(star: Star) -> DataFrame:
             (F.col("orders") * F.lit(orders) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
         )
     )
+
+
+def sales_change_drivers(star: Star) -> DataFrame:
+    """Per product line and year, the sales change from the year before, split into its drivers.
+
+    Products sold in one of the years only are new or dropped. For the others,
+    quantity at the old price gives the volume effect, and the new quantity at
+    the change of price the price effect. Where a quantity is not positive there
+    is no price, so the whole change counts as other.
+    """
+    yearly = star.fact_ventas.groupBy("producto_key", F.expr("fecha_key div 10000").cast("int").alias("anio")).agg(
+        F.sum("sales").alias("s"), F.sum("quantityordered").alias("q")
+    )
+    prior = yearly.select("producto_key", (F.col("anio") + 1).alias("anio"), F.col("s").alias("ps"), F.col("q").alias("pq"))
+    both = yearly.join(prior, ["producto_key", "anio"], "full").join(star.dim_producto.select("producto_key", "productline"), "producto_key")
+    is_new, is_dropped = F.col("pq").isNull(), F.col("q").isNull()
+    priced = (F.col("q") > 0) & (F.col("pq") > 0)
+    price, prior_price = (F.col(s).cast("double") / F.when(F.col(q) > 0, F.col(q)) for s, q in (("s", "q"), ("ps", "pq")))
+
+    def total(value: Column, kind: str = SUM_TYPE.simpleString()) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(kind)
+
+    figures = both.groupBy("productline", "anio").agg(
+        total(F.col("s")).alias("total_sales"),
+        total(F.col("ps")).alias("prior_sales"),
+        total(F.when(is_new, F.col("s"))).alias("new_products"),
+        total(F.when(is_dropped, -F.col("ps"))).alias("dropped_products"),
+        total(F.when(priced, (F.col("q") - F.col("pq")) * prior_price), "double").alias("volume_effect"),
+        total(F.when(priced, F.col("q") * (price - prior_price)), "double").alias("price_effect"),
+        total(F.when(~is_new & ~is_dropped & ~priced, F.col("s") - F.col("ps"))).alias("other_effect"),
+        F.count("q").alias("_now"), F.count("pq").alias("_before"),
+    )
+    return figures.where("_now > 0 AND _before > 0").drop("_now", "_before")

@@ -13,8 +13,9 @@ grain not stored yet; unknown countries map to ``UNKNOWN`` and blank customer
 ids to ``-1``. Both members are seeded.
 
 Plan. Upserts are kept as append-only logs of accepted rows; the current
-dimension is "last row per key" over the log, and the surrogate key is the
-packed position of the key's first row, so it never changes. ``StrictWarehouse``
+dimension is "last row per key" over the log. A surrogate key is the packed
+position of the row that first stored the value; all later rows of the log
+repeat it, so it never changes. ``StrictWarehouse``
 stores these logs, the dates and the facts, and applies only deliveries and
 revisions that it has not applied before. All checks are
 per-delivery aggregates except ``unknown_customer``, which depends on the
@@ -105,27 +106,38 @@ def revision_checks(rows: DataFrame) -> DataFrame:
     )
 
 
-def country_log(regiones: DataFrame) -> DataFrame:
-    """Accepted revision rows with a country: the upsert log of the country dimension."""
+def keyed_log(log: DataFrame, stored: DataFrame | None, natural: str, key: str, order: list[str]) -> DataFrame:
+    """``log`` with the surrogate ``key`` of each ``natural`` key: the stored one, or else the place of its first row here.
+
+    A key is thus given once, when a value is first stored, whatever arrives later.
+    """
+    keys = first_by_order(log, natural, order, []).select(natural, origin_key(*order).alias(key))
+    if stored is not None:
+        known = stored.groupBy(natural).agg(F.min(key).alias("_known"))
+        keys = keys.join(known, natural, "left").select(natural, F.coalesce("_known", key).alias(key))
+    return log.join(keys, natural)
+
+
+def country_log(regiones: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Accepted revision rows with a country: the upsert log of the country dimension, beside the ``stored`` one."""
     rows = region_rows(regiones)
     ok = revision_checks(rows).where("accepted").select("revision")
-    return rows.where(F.col("country_normalized").isNotNull()).join(ok, "revision", "left_semi")
+    listed = rows.where(F.col("country_normalized").isNotNull()).join(ok, "revision", "left_semi")
+    return keyed_log(listed, stored, "country_normalized", "pais_key", ["revision", "line_no"])
 
 
 def country_dimension(log: DataFrame) -> DataFrame:
     """Current countries: the last accepted row per country, plus the UNKNOWN member (key 0)."""
     attrs = [c for c in STG_REGIONES_FIELDS if c != "country_normalized"]
     seed = log.sparkSession.createDataFrame(
-        [(0, 0, UNKNOWN) + (None,) * len(attrs)],
-        "revision bigint, line_no bigint, country_normalized string, "
+        [(0, 0, 0, UNKNOWN) + (None,) * len(attrs)],
+        "revision bigint, line_no bigint, pais_key bigint, country_normalized string, "
         + ", ".join(f"{a} string" for a in attrs),
     )
-    full = seed.unionByName(log.select("revision", "line_no", "country_normalized", *attrs))
-    last = last_by_order(full, "country_normalized", ["revision", "line_no"], attrs)
-    first = first_by_order(full, "country_normalized", ["revision", "line_no"], []).select(
-        "country_normalized", origin_key("revision", "line_no").alias("pais_key")
-    )
-    return last.join(first, "country_normalized").select("pais_key", "country_normalized", *attrs)
+    full = seed.unionByName(log.select("revision", "line_no", "pais_key", "country_normalized", *attrs))
+    last = last_by_order(full, "country_normalized", ["revision", "line_no"], ["pais_key", *attrs])
+    key = F.when(F.col("country_normalized") == UNKNOWN, F.lit(0).cast("bigint")).otherwise(F.col("pais_key"))
+    return last.select(key.alias("pais_key"), "country_normalized", *attrs)
 
 
 def region_revision_outcomes(regiones: DataFrame) -> DataFrame:
@@ -294,8 +306,10 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 CUSTOMER_LOG_DDL = "cliente_id string, nombre string, ciudad string, pais string, delivery_id bigint, line_no bigint"
-PRODUCT_LOG_DDL = "delivery_id bigint, productcode string, line_no bigint, productline string, msrp decimal(12,2)"
-COUNTRY_LOG_DDL = "revision bigint, line_no bigint, " + ", ".join(f"{c} string" for c in STG_REGIONES_FIELDS)
+PRODUCT_LOG_DDL = (
+    "producto_key bigint, delivery_id bigint, productcode string, line_no bigint, productline string, msrp decimal(12,2)"
+)
+COUNTRY_LOG_DDL = "pais_key bigint, revision bigint, line_no bigint, " + ", ".join(f"{c} string" for c in STG_REGIONES_FIELDS)
 
 
 def _seeded(customer_log: DataFrame) -> DataFrame:
@@ -317,19 +331,18 @@ def customer_dimension(log: DataFrame) -> DataFrame:
     return last_by_order(_seeded(log), "cliente_id", ["delivery_id", "line_no"], attrs).select("cliente_id", *attrs)
 
 
-def product_log(sales: DataFrame) -> DataFrame:
+def product_log(sales: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One row per delivery and product code (accepted deliveries give a code one line and list price)."""
     coded = sales.where(F.col("productcode").isNotNull()).withColumn("msrp", F.col("_msrp"))
-    return first_by_order(coded, ["delivery_id", "productcode"], ["line_no"], ["productline", "msrp"])
+    log = first_by_order(coded, ["delivery_id", "productcode"], ["line_no"], ["productline", "msrp"])
+    return keyed_log(log, stored, "productcode", "producto_key", ["delivery_id", "line_no"])
 
 
 def product_dimension(log: DataFrame) -> DataFrame:
-    """Current products: the last accepted line and list price per code, keyed by the code's first row."""
-    current = last_by_order(log, "productcode", ["delivery_id", "line_no"], ["productline", "msrp"])
-    first = first_by_order(log, "productcode", ["delivery_id", "line_no"], []).select(
-        "productcode", origin_key("delivery_id", "line_no").alias("producto_key")
-    )
-    return current.join(first, "productcode").select("producto_key", "productcode", "productline", "msrp")
+    """Current products: the last accepted line and list price per code."""
+    values = ["producto_key", "productline", "msrp"]
+    current = last_by_order(log, "productcode", ["delivery_id", "line_no"], values)
+    return current.select("producto_key", "productcode", "productline", "msrp")
 
 
 def observed_dates(sales: DataFrame) -> DataFrame:
@@ -368,6 +381,18 @@ def new_facts(sales: DataFrame, products: DataFrame, countries: DataFrame, exist
     )
 
 
+def source_states(ventas: DataFrame, clientes: DataFrame, regiones: DataFrame) -> DataFrame:
+    """``source, id, state``: a fingerprint of the lines of each delivery and revision."""
+    parts = [
+        wh.fingerprints(rows, key).select(F.lit(source).alias("source"), F.col(key).alias("id"), F.concat(F.lit(name), "state").alias("state"))
+        for name, source, key, rows in (
+            ("v", "delivery", "delivery_id", ventas), ("c", "delivery", "delivery_id", clientes), ("r", "revision", "revision", regiones)
+        )
+    ]
+    both = reduce(DataFrame.unionByName, parts).groupBy("source", "id")
+    return both.agg(F.array_join(F.sort_array(F.collect_list("state")), " ").alias("state"))
+
+
 # ---------------------------------------------------------------------------
 # Persistent, restartable load into a warehouse folder
 
@@ -377,7 +402,7 @@ class StagedStar:
     star: Star
     customer_log: DataFrame  # cliente_id, nombre, ciudad, pais, delivery_id, line_no (accepted rows)
     product_log: DataFrame  # productcode, productline, msrp, delivery_id, line_no (one per code and delivery)
-    deliveries: DataFrame  # delivery_id, accepted, loadable_rows
+    deliveries: DataFrame  # delivery_id, accepted, loadable_rows, latest (order date)
     outcome: DeliveryOutcome
 
 
@@ -392,7 +417,9 @@ class StrictWarehouse:
     the first unapplied delivery.
 
     A delivery that arrives after one with a larger id adds what is absent, but
-    doesn't overwrite the values of the later one. One load at a time may write.
+    doesn't overwrite the values of the later one. Surrogate keys are stored when
+    a value first comes, so facts keep their products and countries whatever
+    arrives later. One load at a time may write.
     """
 
     TABLES = {
@@ -403,7 +430,7 @@ class StrictWarehouse:
         "fact_ventas": wh.with_lineage(FACT_VENTAS_SCHEMA, "delivery_id"),
         "_failed_checks": "delivery_id bigint, check string",
     }
-    LEDGER_DDL = "source string, id bigint, accepted boolean, loadable_rows bigint, load string"
+    LEDGER_DDL = "source string, id bigint, accepted boolean, loadable_rows bigint, latest date, state string, load string"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -415,6 +442,25 @@ class StrictWarehouse:
         for name, schema in self.TABLES.items():
             wh.ensure_table(self.spark, self._part(name, "none"), schema)
         wh.ensure_table(self.spark, self.ledger_path, self.LEDGER_DDL)
+        wh.ensure_table(self.spark, f"{self.path}/_sources", "stamp string")
+
+    def follow(self, ventas: DataFrame, clientes: DataFrame, regiones: DataFrame, stamp: str) -> bool:
+        """Load what is new in a source whose state as a whole is ``stamp``.
+
+        Returns False, and loads nothing, where a delivery or revision that was
+        applied has since been changed or deleted: later values build on it, so
+        the source then needs a star of its own.
+        """
+        self.create()
+        seen = wh.read_table(self.spark, f"{self.path}/_sources", "stamp string")
+        if not seen.where(F.col("stamp") == stamp).isEmpty():
+            return True
+        applied = wh.read_table(self.spark, self.ledger_path, self.LEDGER_DDL)
+        if not applied.join(source_states(ventas, clientes, regiones), ["source", "id", "state"], "left_anti").isEmpty():
+            return False
+        self.load(ventas, clientes, regiones)
+        wh.append(self.spark.createDataFrame([(stamp,)], "stamp string"), f"{self.path}/_sources")
+        return True
 
     def _part(self, name: str, load: str) -> str:
         return f"{wh.table_path(self.path, name)}/load={load}"
@@ -451,12 +497,12 @@ class StrictWarehouse:
         good_sales = sales.join(outcome.accepted, "delivery_id", "left_semi")
 
         def write(name: str, rows: DataFrame) -> None:
-            rows.write.parquet(self._part(name, load))
+            rows.select(*self.spark.createDataFrame([], self.TABLES[name]).columns).write.parquet(self._part(name, load))
 
         write("_failed_checks", outcome.checks)
-        write("dim_pais_region", country_log(revisions))
+        write("dim_pais_region", country_log(revisions, self._table("dim_pais_region")))
         write("dim_cliente", customer_log(good_cust))
-        write("dim_producto", product_log(good_sales))
+        write("dim_producto", product_log(good_sales, self._table("dim_producto")))
         write("dim_fecha", insert_if_absent(observed_dates(good_sales), self._table("dim_fecha"), ["fecha_key"]))
         # Facts join the current dimensions as stored tables: Spark knows their real size, so it broadcasts
         # what fits instead of shuffling facts by a country that may hold many.
@@ -464,19 +510,37 @@ class StrictWarehouse:
         countries = wh.stored(country_dimension(self._table("dim_pais_region", load)), "strict-countries")
         write("fact_ventas", new_facts(good_sales, products, countries, self._table("fact_ventas")))
 
-        loadable = good_sales.groupBy("delivery_id").agg(F.count_if("_loadable").alias("loadable_rows"))
+        loadable = good_sales.groupBy("delivery_id").agg(
+            F.count_if("_loadable").alias("loadable_rows"), F.max(F.to_date("_ts")).alias("latest")
+        )
         applied = (
             sales.select("delivery_id").unionByName(cust.select("delivery_id")).distinct()
             .join(outcome.accepted.withColumn("accepted", F.lit(True)), "delivery_id", "left")
             .join(loadable, "delivery_id", "left")
             .select(F.lit("delivery").alias("source"), F.col("delivery_id").alias("id"),
-                    F.coalesce("accepted", F.lit(False)).alias("accepted"), F.coalesce("loadable_rows", F.lit(0)).alias("loadable_rows"))
+                    F.coalesce("accepted", F.lit(False)).alias("accepted"), F.coalesce("loadable_rows", F.lit(0)).alias("loadable_rows"), "latest")
         )
         seen = revision_checks(region_rows(revisions)).select(
             F.lit("revision").alias("source"), F.col("revision").alias("id"), "accepted",
-            F.lit(0).cast("bigint").alias("loadable_rows"),
+            F.lit(0).cast("bigint").alias("loadable_rows"), F.lit(None).cast("date").alias("latest"),
         )
-        wh.append(applied.unionByName(seen).withColumn("load", F.lit(load)).repartition(1), self.ledger_path)
+        entries = applied.unionByName(seen).join(source_states(ventas, clientes, regiones), ["source", "id"])
+        entries = entries.withColumn("load", F.lit(load)).select(*self._ledger("delivery").columns)
+        wh.append(entries.repartition(1), self.ledger_path)
+
+    def history(self) -> tuple[DataFrame, DataFrame]:
+        """Dated values of products and customers, stored as tables."""
+        staged = self.staged()
+        dates = wh.stored(valid_from(staged.deliveries), "strict-dates")
+        order = ["delivery_id", "line_no"]
+        products = periods(staged.product_log, "productcode", order, dates, ["productline", "msrp"])
+        # The member for sales without a customer is there before every delivery, unless one lists it.
+        listed = staged.customer_log.where(F.col("cliente_id") == UNKNOWN_CUSTOMER).isEmpty()
+        customers = periods(staged.customer_log, "cliente_id", order, dates, ["nombre", "ciudad", "pais"])
+        if listed:
+            member = [(UNKNOWN_CUSTOMER, None, UNKNOWN, None, None, None)]
+            customers = customers.unionByName(self.spark.createDataFrame(member, customers.schema))
+        return wh.stored(products, "product-history"), wh.stored(customers, "customer-history")
 
     def staged(self) -> StagedStar:
         """The star as it is now, with the logs and outcomes behind it."""
@@ -488,7 +552,7 @@ class StrictWarehouse:
             dim_pais_region=country_dimension(self._table("dim_pais_region")),
             fact_ventas=self._table("fact_ventas"),
         )
-        deliveries = self._ledger("delivery").select(F.col("id").alias("delivery_id"), "accepted", "loadable_rows")
+        deliveries = self._ledger("delivery").select(F.col("id").alias("delivery_id"), "accepted", "loadable_rows", "latest")
         outcome = DeliveryOutcome(self._table("_failed_checks"), deliveries.where("accepted").select("delivery_id"))
         return StagedStar(star, customers, products, deliveries, outcome)
 
@@ -516,6 +580,55 @@ def described_facts(star: Star) -> DataFrame:
     return facts.join(r, "country_normalized", "left")
 
 
+def valid_from(deliveries: DataFrame) -> DataFrame:
+    """``delivery_id, desde``: the date from which each accepted delivery's values hold.
+
+    This is the latest order date in it or in accepted deliveries before it;
+    null, for before all dates, where there is none. ``deliveries`` has one row
+    per delivery, with its ``latest`` order date.
+    """
+    before = Window.orderBy("delivery_id")
+    return deliveries.where("accepted").select("delivery_id", F.max("latest").over(before).alias("desde"))
+
+
+def periods(log: DataFrame, key: str, order: list[str], dates: DataFrame, values: list[str]) -> DataFrame:
+    """Dated history of a dimension: one row per ``key`` and period, with the values valid ``desde`` to before ``hasta``.
+
+    Deliveries that take effect on the same date leave one row, that of the
+    last. The first period of a key has no start and the last no end.
+    """
+    dated = log.join(dates, "delivery_id")
+    last = last_by_order(dated, [key, "desde"], order, values)
+    # The first delivery that lists a key also holds for the time before it.
+    first = first_by_order(dated, key, order, ["desde", *values]).where("desde IS NOT NULL").withColumn("desde", F.lit(None).cast("date"))
+    rows = last.select(key, "desde", *values).unionByName(first.select(key, "desde", *values))
+    following = Window.partitionBy(key).orderBy(F.asc_nulls_first("desde"))
+    return rows.withColumn("hasta", F.lead("desde").over(following))
+
+
+def facts_as_of_order_date(staged: StagedStar, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each stored fact with the product and customer values valid on its order date, and today's list price.
+
+    ``products`` and ``customers`` are histories by :func:`periods`. Each fact
+    meets the few periods of its own product and customer and keeps the one that
+    holds its date.
+    """
+    fecha = F.to_date(F.col("fecha_key").cast("string"), "yyyyMMdd")
+    now = staged.star.dim_producto.select("producto_key", "productcode", F.col("msrp").alias("msrp_now"))
+    facts = staged.star.fact_ventas.select("ordernumber", "orderlinenumber", fecha.alias("fecha"), "producto_key", "cliente_id")
+    facts = facts.join(now, "producto_key")
+
+    def valid(history: DataFrame, key: str) -> Column:
+        holds = F.coalesce(history["desde"] <= facts["fecha"], F.lit(True)) & F.coalesce(facts["fecha"] < history["hasta"], F.lit(True))
+        return (facts[key] == history[key]) & holds
+
+    out = facts.join(products, valid(products, "productcode"), "left").join(customers, valid(customers, "cliente_id"), "left")
+    return out.select(
+        "ordernumber", "orderlinenumber", "fecha", facts["productcode"], "productline", "msrp", "msrp_now",
+        facts["cliente_id"], "nombre", "ciudad", "pais",
+    )
+
+
 def staged_fact_rows(star: Star) -> DataFrame:
     """Stored strict facts with natural keys (product code and country text)."""
     p = star.dim_producto.select("producto_key", "productcode")

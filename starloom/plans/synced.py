@@ -55,14 +55,6 @@ QUARANTINE_DDL = "batch_id bigint, line_no bigint, source_file string, reasons a
 FIGURES_DDL = f"batch_id bigint, producto_key bigint, productline string, order_lines bigint, total_sales {SUM_TYPE.simpleString()}"
 
 
-def file_states(raw: DataFrame) -> DataFrame:
-    """``batch_id, state``: a fingerprint of each file's lines, in any order."""
-    columns = [c for c in ("line_no", "source_file", "landed_at", *RAW_FIELDS) if c in raw.columns]
-    line = F.xxhash64(*columns).cast("decimal(38,0)")
-    state = F.concat_ws(":", F.count(F.lit(1)), F.sum(line).cast("string"))
-    return raw.groupBy("batch_id").agg(state.alias("state"))
-
-
 def grain_key() -> Column:
     """Both parts of an order line's grain in one number: the same in every load, and unique."""
     return F.shiftleft(F.col("ordernumber").cast("bigint"), LINE_BITS).bitwiseOR(
@@ -155,7 +147,7 @@ class SyncedWarehouse:
         steps = self._steps()
         if stamp is not None and steps and steps[-1].stamp == stamp:
             return False
-        present = file_states(raw).join(self.withdrawn(), "batch_id", "left_anti")
+        present = wh.fingerprints(raw, "batch_id").join(self.withdrawn(), "batch_id", "left_anti")
         known = self.files().select("batch_id", F.col("state").alias("known"))
         changed = present.join(known, "batch_id", "full").where(~F.col("state").eqNullSafe(F.col("known")))
         return self._apply(raw, wh.stored(changed, "changed-files"), stamp)

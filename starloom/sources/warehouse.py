@@ -54,6 +54,12 @@ def source_state(spark: SparkSession, inputs: list[str]) -> str:
     return f"{state & (2**64 - 1):016x}"
 
 
+def fingerprints(rows: DataFrame, key: str) -> DataFrame:
+    """``key, state``: a fingerprint of all rows with the same key, in any order."""
+    row = F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)")
+    return rows.groupBy(key).agg(F.concat_ws(":", F.count(F.lit(1)), F.sum(row).cast("string")).alias("state"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared folder and read it back.
 

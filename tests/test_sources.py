@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from starloom.operators.clean import dedup_keep_first
 from starloom.plans.enrich import enrich_sales
 from starloom.schemas import RAW_FIELDS, STG_VENTAS_FIELDS
 from starloom.sources import jdbc
-from starloom.sources.files import read_sales_csv
+from starloom.sources.files import read_report, read_sales_csv, write_report
 
 
 def test_wide_files_and_quoted_line_breaks(spark, tmp_path):
@@ -23,12 +24,32 @@ def test_wide_files_and_quoted_line_breaks(spark, tmp_path):
     assert sorted(map(tuple, got)) == [("7\n8", None), ("9", None)]
 
 
-def test_line_wider_than_its_header_fails(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("ordernumber,sales\n1,2,3\n")
-    with pytest.raises(PySparkException, match="more fields"):
+@pytest.mark.parametrize("record", ["1,2,3", '"1\n7",2,3,4', "1,2,,3", '"a, b, c, d",2,3'])
+def test_record_wider_than_its_header_fails(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text(f"ordernumber,sales\n5,6\n{record}\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="(?s)Maximum number of columns=2"):
         read_sales_csv(spark, str(tmp_path / "a.csv"), columns=("ordernumber",)).collect()
 
 
+def test_files_with_other_headers_and_short_records(spark, tmp_path):
+    folder = tmp_path / "with space"
+    folder.mkdir()
+    (folder / "a.csv").write_text("SALES , ordernumber\nNA,1\n5\n")
+    (folder / "b.csv").write_bytes("ordernumber,city\n2,Málaga\nordernumber,city\n".encode("latin-1"))
+    got = read_sales_csv(spark, str(folder), encoding="ISO-8859-1", columns=("ordernumber", "sales", "city")).collect()
+    assert {tuple(r) for r in got} == {("1", None, None), (None, "5", None), ("2", None, "Málaga"), ("ordernumber", None, "city")}
+    text = read_sales_csv(spark, str(folder / "a.csv"), null_tokens=False, columns=("sales",)).collect()
+    assert {r.sales for r in text} == {"NA", "5"}
+    with pytest.raises(PySparkException):
+        read_sales_csv(spark, str(folder / "missing.csv"))
+
+
+def test_latest_version_of_a_report(spark, tmp_path):
+    for total in (1, 2):
+        write_report(spark.createDataFrame([(" a ", total)], "name string, total int"), str(tmp_path / "report"))
+    assert [tuple(r) for r in read_report(spark, str(tmp_path / "report")).collect()] == [(" a ", "2")]
+
+
 def test_long_order_numbers_stay_apart(spark):
     numbers = ["12345678901234567890", "12345678901234567891", "012345678901234567890", "7", " 07"]
     raw = spark.createDataFrame(

@@ -111,6 +111,47 @@ def test_two_runs_store_the_star_of_one_run(spark):
     }
 
 
+def test_late_deliveries_and_revisions_keep_stored_facts(spark):
+    # Invented sales for the test. Delivery 1 and revision 1 arrive after delivery 2 and revision 2.
+    def sale(delivery, order, date, msrp):
+        return dict(delivery_id=delivery, line_no=2, ordernumber=order, orderlinenumber="1", sales="1", orderdate=date,
+                    productcode="P1", productline="Cars", msrp=msrp, country_normalized="Spain")
+
+    ventas = frame(spark, "delivery_id", STG_VENTAS_FIELDS, [sale(1, "1", "1/5/2003 0:00", "5"), sale(2, "2", "2/5/2003 0:00", "6")])
+    clientes = frame(spark, "delivery_id", STG_CLIENTES_FIELDS, [])
+    regiones = frame(spark, "revision", STG_REGIONES_FIELDS, [
+        dict(revision=r, line_no=2, country_normalized="Spain", capital=str(r)) for r in (1, 2)
+    ])
+    store = staged.StrictWarehouse(spark, new_work_dir(spark, "strict-late"))
+    for n in (2, 1):
+        store.load(ventas.where(F.col("delivery_id") == n), clientes, regiones.where(F.col("revision") == n))
+    facts = {r.ordernumber: (r.productcode, r.country_normalized) for r in staged.staged_fact_rows(store.staged().star).collect()}
+    assert facts == {1: ("P1", "Spain"), 2: ("P1", "Spain")}
+    assert [str(r.msrp) for r in store.staged().star.dim_producto.collect()] == ["6.00"]
+
+
+def test_facts_show_the_values_of_their_date(spark):
+    # Invented deliveries for the test: (delivery, order, date, price, customer), then (delivery, customer, city).
+    sales = [(1, 1, "1/10/2003", "5", "7"), (2, 2, "1/5/2003", "6", "7"), (3, 3, "2/1/2003", "7", "7"), (4, 4, "1/20/2003", "8", ""),
+             (5, 5, "3/1/2003", "", "7"), (6, 6, "1/1/2003", "9", "8")]
+    ventas = frame(spark, "delivery_id", STG_VENTAS_FIELDS, [
+        dict(delivery_id=d, line_no=2, ordernumber=str(o), orderlinenumber="1", orderdate=f"{date} 0:00", productcode="P", msrp=p, cliente_id=c)
+        for d, o, date, p, c in sales
+    ])
+    clientes = frame(spark, "delivery_id", STG_CLIENTES_FIELDS, [
+        dict(delivery_id=d, line_no=2, cliente_id=c, nombre="N", ciudad=city) for d, c, city in [(1, "7", "A"), (3, "7", "B"), (6, "8", "C")]
+    ])
+    store = staged.StrictWarehouse(spark, new_work_dir(spark, "strict-dated"))
+    store.load(ventas, clientes, frame(spark, "revision", STG_REGIONES_FIELDS, []))
+    got = {r.ordernumber: (r.msrp and str(r.msrp), str(r.msrp_now), r.nombre, r.ciudad)
+           for r in staged.facts_as_of_order_date(store.staged(), *store.history()).collect()}
+    # Deliveries 1 and 2 hold from 10 January, 3 and 4 from 1 February, 5 and 6 from 1 March.
+    assert got == {
+        1: ("6.00", "9.00", "N", "A"), 2: ("5.00", "9.00", "N", "A"), 3: ("8.00", "9.00", "N", "B"),
+        4: ("6.00", "9.00", "UNKNOWN", None), 5: ("9.00", "9.00", "N", "B"), 6: ("5.00", "9.00", "N", "C"),
+    }
+
+
 def test_middle_delivery_belongs_to_the_first_half(spark):
     ids = spark.range(1, 6).withColumnRenamed("id", "delivery_id")
     assert staged.middle_delivery(ids, ids) == 3
