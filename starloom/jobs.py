@@ -575,7 +575,8 @@ def stuck_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     from starloom.streaming.stuck_lines import report_stuck_lines
 
     raw = raw_sales(spark, data_dir)
-    landed = spark.readStream.schema(raw.schema).parquet(f"{data_dir.rstrip('/')}/ventas_raw.parquet")
+    # A stream reads a folder or a pattern; this one matches the table whether it is a file or a folder.
+    landed = spark.readStream.schema(raw.schema).parquet(f"{data_dir.rstrip('/')}/ventas_raw.parquet*")
     work = wh.new_work_dir(spark, "stuck-lines")
     return report_stuck_lines(landed, f"{work}/reports", f"{work}/checkpoint")
 

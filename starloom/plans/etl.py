@@ -29,15 +29,15 @@ def _read_stage(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def write_stage(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Append the runs that this stage does not hold yet in their present ``state``; return all rows of the stage.
+    """Append the runs that this stage does not hold yet in their present ``version``; return all rows of the stage.
 
     Each run's rows go to one file, so after a stop a run is whole or absent.
     """
     rows = rows.withColumn("run_id", _run_id())
     wh.ensure_table(spark, path, rows.schema)
-    held = _read_stage(spark, path, rows.schema).select("run_id", "state").distinct()
-    new = rows.join(held, ["run_id", "state"], "left_anti")
-    new.repartition("run_id").write.mode("append").partitionBy("run_id", "state").parquet(path)
+    held = _read_stage(spark, path, rows.schema).select("run_id", "version").distinct()
+    new = rows.join(held, ["run_id", "version"], "left_anti")
+    new.repartition("run_id").write.mode("append").partitionBy("run_id", "version").parquet(path)
     return _read_stage(spark, path, rows.schema)
 
 
@@ -47,13 +47,13 @@ def run_stages(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     A run whose lines all have bad dates has a transformed stage of 0 rows. The
     copies of a run that has changed since are replaced by new ones.
     """
-    states = wh.stored(wh.fingerprints(raw, "batch_id"), "run-states")
+    versions = wh.stored(wh.fingerprints(raw, "batch_id").withColumnRenamed("state", "version"), "run-versions")
     landed = raw.select(*RAW_META, *RAW_FIELDS)
     clean = clean_rows(raw, per_batch=True).select("batch_id", "line_no", *CLEAN_COLUMNS)
     counts = []
     for stage, rows in (("raw", landed), ("transformed", clean)):
-        kept = write_stage(spark, rows.join(states, "batch_id"), f"{root}/stage={stage}")
-        kept = kept.join(states, ["batch_id", "state"], "left_semi")
+        kept = write_stage(spark, rows.join(versions, "batch_id"), f"{root}/stage={stage}")
+        kept = kept.join(versions, ["batch_id", "version"], "left_semi")
         counts.append(kept.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows")))
     runs = counts[0]
     transformed = runs.select("run_id").join(counts[1], "run_id", "left")
@@ -74,7 +74,7 @@ def end_to_end(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     run_stages(spark, raw, f"{root}/runs")
     store = SyncedWarehouse(spark, f"{root}/warehouse")
     store.sync(raw)
-    accepted = store.files().where("accepted").select("batch_id", "state")
-    staged = spark.read.parquet(f"{root}/runs/stage=transformed").join(accepted, ["batch_id", "state"], "left_semi")
+    accepted = store.files().where("accepted").select("batch_id", F.col("state").alias("version"))
+    staged = spark.read.parquet(f"{root}/runs/stage=transformed").join(accepted, ["batch_id", "version"], "left_semi")
     write_report(staged.select(*CLEAN_COLUMNS), f"{root}/export")
     return store.star().row_counts()

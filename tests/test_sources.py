@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import strict_timestamp
 from starloom.operators.clean import dedup_keep_first
+from starloom.plans.compare import star_differences
 from starloom.plans.enrich import enrich_sales
+from starloom.plans.lenient import lenient_star
 from starloom.schemas import RAW_FIELDS, STG_VENTAS_FIELDS
 from starloom.sources import jdbc
 from starloom.sources.files import read_report, read_sales_csv, write_report
 
+from .test_clean import raw_rows
+
 
 def test_wide_files_and_quoted_line_breaks(spark, tmp_path):
     names = [f"x{i}" for i in range(70)] + [" ORDERNUMBER "]
@@ -105,3 +109,35 @@ def test_database_keeps_its_own_numbers(spark):
         jdbc.append_star(loaded, url, jdbc.DERBY_DRIVER)
     facts = jdbc.facts_with_products(spark, url, jdbc.DERBY_DRIVER).collect()
     assert sorted((r.ordernumber, r.productcode) for r in facts) == [(1, "P1"), (2, "P1")]
+
+
+def test_database_is_updated_whole_or_not_at_all(spark, monkeypatch):
+    # Invented order lines for the test.
+    def star(lines):
+        rows = [dict(batch_id=1, line_no=i, ordernumber=str(o), orderlinenumber="1", orderdate="1/1/2005 0:00", productcode=p, msrp=m,
+                     sales=s, customername="Delta", country="Peru") for i, (o, p, m, s) in enumerate(lines)]
+        star = lenient_star(raw_rows(spark, rows))
+        star.fact_ventas = star.fact_ventas.withColumn("status", F.lit(None).cast("string"))
+        return star
+
+    old, new = star([(1, "P1", "5", "4"), (2, "P2", "6", "4")]), star([(1, "P1", "5", "4"), (2, "P2", "7", "9"), (3, "P1", "5", "1")])
+    url = f"jdbc:derby:memory:update_{uuid.uuid4().hex[:8]};create=true"
+
+    def update(s):
+        return {r.tabla: tuple(r)[1:] for r in jdbc.update_star(s, url, driver=jdbc.DERBY_DRIVER).collect()}
+
+    assert update(old)["fact_ventas"] == (2, 0, 2)
+    merge, calls = jdbc._merge, []
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        def stopping(*args):
+            calls.append(1)
+            if len(calls) == 5:
+                raise InterruptedError
+            return merge(*args)
+
+        patch.setattr(jdbc, "_merge", stopping)
+        update(new)
+    assert star_differences(old, jdbc.read_star(spark, url, jdbc.DERBY_DRIVER)).isEmpty()
+    assert update(new) == {"dim_fecha": (0, 0, 1), "dim_producto": (0, 1, 2), "dim_cliente": (0, 0, 1), "dim_pais_region": (0, 0, 1), "fact_ventas": (1, 1, 3)}
+    assert star_differences(new, jdbc.read_star(spark, url, jdbc.DERBY_DRIVER)).isEmpty()
+    assert {counts[:2] for counts in update(new).values()} == {(0, 0)}
