@@ -25,6 +25,7 @@ from starloom.sources.warehouse import stored
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*/>"
     r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<[!?/a-z][^>]*(?:>|\Z)",
@@ -57,22 +58,38 @@ STRAY = 0.1
 REPEATED = 3
 
 
-def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """Tag with its class names, numbers generalised; and whether the element stands beside the article."""
+def _label(tag: str, attributes: str, by_name: bool) -> tuple[str, bool]:
+    """Tag with its class names, numbers generalised; and whether the element stands beside the article.
+
+    The names of an ``article`` or ``main`` element tell its topic, not its place.
+    """
+    by_name = by_name and tag not in ("body", "article", "main")
     aside, classes = tag in ASIDE_TAGS, ""
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values).lower()
         for part in value.split():
             words = _NAME_WORD.findall(part)
-            aside = aside or not ASIDE_WORDS.isdisjoint(words) and ABOUT_OTHERS.isdisjoint(words) and tag != "body"
+            aside = aside or by_name and not ASIDE_WORDS.isdisjoint(words) and ABOUT_OTHERS.isdisjoint(words)
         if name.lower() == "class":
             classes = "".join(f".{c}" for c in sorted(set(_NUMBER.sub("0", value).split())))
     return tag + classes, aside
 
 
-def pieces(html: str) -> Iterator[tuple[str, str, bool, bool]]:
+def pieces(html: str) -> list[tuple[str, str, bool, bool]]:
     """``(container path, text, in a link, in a heading)`` of all text outside of asides.
 
+    If nothing but links and headings is outside of elements named like asides,
+    the page's layout or topic bears such a name, and names don't count.
+    """
+    found = list(_pieces(html))
+    if any(text.strip() and not linked and not heading for _, text, linked, heading in found):
+        return found
+    return list(_pieces(html, by_name=False))
+
+
+def _pieces(html: str, by_name: bool = True) -> Iterator[tuple[str, str, bool, bool]]:
+    """Text outside of elements that stand beside the article, by their tag and, if ``by_name``, by class, id or role.
+
     A break between blocks is a single space. Elements left open are closed by
     the end of one around them. A page's title often links to the page itself,
     so text in an ``h1`` element does not count as in a link.
@@ -105,7 +122,7 @@ def pieces(html: str) -> Iterator[tuple[str, str, bool, bool]]:
                 if tag == "p" or stack[i][0] in CONTAINERS and tag not in CONTAINERS and tag not in ASIDE_TAGS:
                     break
         elif tag in CONTAINERS or tag in ASIDE_TAGS or m["attributes"]:
-            label, aside = _label(tag, m["attributes"])
+            label, aside = _label(tag, m["attributes"], by_name)
             inside = f"{path}/{label}" if tag in CONTAINERS else path
             if stack and stack[-1][0] == tag and tag not in CONTAINERS:
                 stack.pop()  # a paragraph or list item ends where the next begins
@@ -178,7 +195,7 @@ def best_path(html: str) -> str:
 
     If ``article`` or ``main`` elements hold most of it, the path leads to them.
     """
-    return _choices(list(pieces(html)))[0]
+    return _choices(pieces(html))[0]
 
 
 def _text(found: list[tuple[str, str, bool, bool]], paths: list[str]) -> str:
@@ -192,7 +209,7 @@ def _text(found: list[tuple[str, str, bool, bool]], paths: list[str]) -> str:
 
 def text_at(html: str, paths: list[str]) -> str:
     """Text of the first of ``paths`` that holds any, blocks joined and white space collapsed to single spaces."""
-    return _text(list(pieces(html)), paths)
+    return _text(pieces(html), paths)
 
 
 def extract_pages(
@@ -214,7 +231,7 @@ def extract_pages(
 
     def vote(on_host, page_hash, html):
         if html:
-            yield on_host, page_hash, *_choices(list(pieces(html)))
+            yield on_host, page_hash, *_choices(pieces(html))
 
     votes = map_rows(
         read.select("host", text_key("html"), "html"), vote, "host string, page long, path string, inner string, stray long"
@@ -235,7 +252,7 @@ def extract_pages(
     winners = stored(winners, "html-paths")
 
     def extract(page_id, url, html, paths):
-        found = list(pieces(html or ""))
+        found = pieces(html or "")
         whole, inner, _ = _choices(found)
         agreed = [p for p in (whole, inner) if p in (paths or [])]
         yield page_id, url, _text(found, [*agreed, *(paths or []), whole])

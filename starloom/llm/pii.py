@@ -119,8 +119,9 @@ def _trusted_patterns(edges: DataFrame, rounds: int, precision: float, support:
     """``(pattern, kind)`` of patterns whose values are of one kind with at least the given precision.
 
     ``edges`` has each ``(pattern, value, kind)`` once. Seeds count fully for
-    their own kind. Other values count as far as their best pattern is trusted,
-    so trust spreads from round to round to patterns with few seeds.
+    their own kind. Other values count as far as the best of their other
+    patterns is trusted, so trust spreads from round to round to patterns with
+    few seeds, but no pattern vouches for itself.
     """
     seeds = edges.where("kind >= 0").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("known"))
     values = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("n"))
@@ -135,8 +136,13 @@ def _trusted_patterns(edges: DataFrame, rounds: int, precision: float, support:
             .select("pattern", "kind", (F.col("known") / F.col("n")).alias("trust")),
             "pii-patterns",
         )
-        belief = open_edges.join(trust, "pattern").groupBy("value", "kind").agg(F.max("trust").alias("known"))
-        believed = open_edges.join(belief, "value").groupBy("pattern", "kind").agg(F.sum("known").alias("known"))
+        claims = open_edges.join(trust, "pattern")
+        best = claims.groupBy("value", "kind").agg(F.max(F.struct("trust", "pattern")).alias("best"))
+        second = claims.join(best, ["value", "kind"]).where(F.col("pattern") != F.col("best.pattern"))
+        second = second.groupBy("value", "kind").agg(F.max("trust").alias("second"))
+        belief = open_edges.join(best.join(second, ["value", "kind"], "left"), "value")
+        other = F.when(F.col("pattern") == F.col("best.pattern"), F.col("second")).otherwise(F.col("best.trust"))
+        believed = belief.groupBy("pattern", "kind").agg(F.sum(other).alias("known")).where("known > 0")
     best = trust.where(F.col("trust") >= precision).groupBy("pattern").agg(F.max(F.struct("trust", "kind")).alias("best"))
     return best.select("pattern", F.col("best.kind").alias("kind"))
 

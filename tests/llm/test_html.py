@@ -67,3 +67,13 @@ def test_very_long_and_broken_pages():
     assert html.text_at("<div>" * 3000 + "deep", ["/div" * 3000]) == "deep"
     assert len(html.text_at("<body>" + "<p>word " * 200_000, ["/body"]).split()) == 200_000
     assert html.text_at("<body><p>a<!-- open " + "<" * 50_000, ["/body"]) == "a"
+
+
+def test_layouts_and_topics_named_like_asides_keep_their_text():
+    for wrap in (
+        "<article class='post category-social'><h1>Head</h1><svg class=i/>{}</article>", "<div class=elementor-widget><h1>Head</h1>{}</div>",
+        "<div class='layout sidebar-right'><h1>Head</h1><div>{}</div></div>", "<div id=social-policy><h1>Head</h1>{}</div>",
+    ):
+        text = wrap.format(ARTICLE)
+        source = f"<body><nav><a href=/>Home</a></nav>{text}<footer>Imprint</footer>"
+        assert html.text_at(source, [html.best_path(source)]) == "Head " + TEXT

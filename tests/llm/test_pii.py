@@ -66,6 +66,13 @@ def test_contexts_add_unseen_identifiers(spark):
     assert texts[302] == "mail <EMAIL> or x@y" and texts[300] is None and texts[301] == ""
 
 
+def test_a_pattern_does_not_vouch_for_itself(spark):
+    rows = [(i, f"word {i} please call with +1 (555) 010-{1000 + i} today") for i in range(5)]
+    rows += [(100 + i, f"please call with 77-{i}000-123{i} about the order") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert not [r for r in pii.find_personal_data(docs).collect() if r["found"]]
+
+
 def test_long_values_are_judged_whole(spark):
     rows = [(i, f"word {i} please ring me on +1 (555) 010-{1000 + i} today") for i in range(20)]
     rows += [(100 + i, f"item {i} was sent to ab{i}@c.example today") for i in range(20)]
