@@ -1,12 +1,13 @@
 """Mixing sources to target weights by entropy balancing, with DataFrame functions only.
 
 Each source gets a target number of words. Among all ways to repeat or skip
-documents that meet the targets, entropy balancing takes the one closest to
-the corpus as it is. Its dual has one multiplier per source, found by Newton's
-method; a document's rate is the exponential tilt of its source's multiplier,
-bounded by the most copies allowed. Entropy is measured per word, so within a
-source short and long documents keep their proportions. The rates are then
-rounded to whole copies by systematic sampling over size order.
+documents that meet the targets, entropy balancing takes the most even one.
+Its dual has one multiplier per source, found by Newton's method over all
+documents. A document's rate follows its length: ``most * e^(m * size) /
+(1 + e^(m * size))``. A source that must grow therefore repeats its long
+documents first, and one that must shrink gives up its long documents first, so
+that as many documents as possible stay. The rates are then rounded to whole
+copies by systematic sampling over size order.
 """
 
 from __future__ import annotations
@@ -15,29 +16,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.text import keyed, same, text_key, word_count
-from starloom.sources.warehouse import stored
+from starloom.sources.warehouse import numbered, stored
 
 #: Starting points tried when rounding; the one that brings a source closest to its target is kept.
 OFFSETS = 32
-#: Documents of one source that are ranked together; larger sources are split by hash.
-RANKED_TOGETHER = 500_000
-#: Newton steps. A rate near zero takes about one step per factor e, then the error squares each step.
-STEPS = 60
+#: A rate of one copy in fixed point. Sums of whole numbers are the same in any order, so reruns agree.
+ONE_BITS = 20
+ONE = 1 << ONE_BITS
+#: Newton's method stops once every source is this close to its target, as a share of the target.
+CLOSE = 1e-4
 
 
-def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
-    """``(_source, _source_size, _docs, _target)``: the words each source should give.
+def source_targets(levels: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
+    """``(_source, _source_size, _source_docs, _target)``: the words each source should give.
 
-    ``sizes`` has ``_source`` and ``_size``. Sources in code-point order, null
-    last, take ``weights`` in turn and share ``share`` times all words. No
-    target exceeds ``most`` times the source's size; what a source cannot give
-    is shared again by weight among the others. One row per source.
+    ``levels`` has ``_source``, ``_size`` and the number ``_docs`` of documents
+    of this size. Sources in code-point order, null last, take ``weights`` in
+    turn and share ``share`` times all words. No target exceeds ``most`` times
+    the source's size; what a source cannot give is shared again by weight
+    among the others. One row per source.
     """
-    order = Window.orderBy(F.col("_source").asc_nulls_last())
-    turn = ((F.row_number().over(order) - 1) % len(weights) + 1).cast("int")
+    sizes = levels.groupBy("_source").agg(
+        F.sum(F.col("_size") * F.col("_docs")).alias("_source_size"), F.sum("_docs").alias("_source_docs")
+    )
+    turn = (F.col("_turn") % len(weights) + 1).cast("int")
     sources = stored(
-        sizes.groupBy("_source")
-        .agg(F.sum("_size").alias("_source_size"), F.count(F.lit(1)).alias("_docs"))
+        numbered(sizes.orderBy(F.col("_source").asc_nulls_last()), "_turn", 0)
         .withColumn("_weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn)),
         "mix-sources",
     )
@@ -54,29 +58,46 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
             break
         unit = new
     return sources.select(
-        "_source", "_source_size", "_docs", F.least(limit, F.col("_weight") * unit).alias("_target")
+        "_source", "_source_size", "_source_docs", F.least(limit, F.col("_weight") * unit).alias("_target")
     )
 
 
-def balanced_rate(size: Column, target: Column, most: float) -> Column:
-    """Copies per document, ``most * e^m / (1 + e^m)``, whose multiplier ``m`` solves the dual for the target.
+def balanced_rates(levels: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+    """``levels`` with ``_target``, ``_source_size`` and ``_rate``, the copies to take of a document of this size.
 
-    Newton's method from ``m = 0`` approaches the root from one side, so it
-    cannot overshoot. A target at the bound has no finite root: every document
-    is then taken ``most`` times. A source without words has rate 0.
+    Each Newton step sums gradient and curvature of the dual over all levels.
+    From multiplier 0 the steps approach the root from one side, so they cannot
+    overshoot. A target at the bound has no finite root: every document is then
+    taken ``most`` times. A source without words gives nothing.
     """
-
-    def rate(m: Column) -> Column:
-        return F.lit(float(most)) / (1 + F.exp(-m))
-
-    def step(m: Column, _: Column) -> Column:
-        gradient = target - size * rate(m)
-        curvature = size * rate(m) * (1 - rate(m) / most)
-        return m + F.coalesce(F.try_divide(gradient, curvature), F.lit(0.0))
-
-    root = F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), F.lit(0.0), step)
-    return (
-        F.when(size <= 0, 0.0).when(target >= size * most, float(most)).when(target <= 0, 0.0).otherwise(rate(root))
+    length = F.col("_size") * F.col("_source_docs") / F.col("_source_size")  # 1 for a document of average length
+    chance = 1 / (1 + F.exp(-F.col("_m") * length))
+    words = F.col("_docs") * F.col("_size") * most * chance
+    within = (F.col("_target") > 0) & (F.col("_target") < F.col("_source_size") * most)
+    state = stored(targets.withColumn("_m", F.lit(0.0)), "mix-multipliers")
+    while True:
+        sums = (
+            levels.join(state.where(within), same(levels, state, ["_source"]))
+            .groupBy(state["_source"], "_source_size", "_source_docs", "_target", "_m")
+            .agg(
+                F.sum(words.cast("decimal(28,6)")).cast("double").alias("_words"),
+                F.sum((words * length * (1 - chance)).cast("decimal(28,6)")).cast("double").alias("_slope"),
+            )
+        )
+        gap = F.col("_target") - F.col("_words")
+        far = (F.abs(gap) > F.col("_target") * CLOSE) & (F.col("_slope") > 0)
+        step = F.when(far, F.try_divide(gap, F.col("_slope"))).otherwise(0.0)
+        moved = stored(sums.withColumn("_step", step), "mix-multipliers")
+        solved = moved.select(*targets.columns, (F.col("_m") + F.col("_step")).alias("_m"))
+        if moved.where("_step != 0").isEmpty():
+            break
+        state = solved
+    rest = targets.where(~within).withColumn("_m", F.lit(None).cast("double"))
+    state = solved.unionByName(rest)
+    at_bound = F.when((F.col("_source_size") > 0) & (F.col("_target") > 0), float(most)).otherwise(0.0)
+    return levels.join(state, same(levels, state, ["_source"])).select(
+        *[levels[c] for c in levels.columns], "_source_size", "_target",
+        F.when(F.col("_m").isNull(), at_bound).otherwise(most * chance).alias("_rate"),
     )
 
 
@@ -105,35 +126,39 @@ def mix_sources(
         ),
         "mix-sizes",
     )
-    targets = source_targets(sizes, list(weights), share, most)
-    rates = targets.withColumn(
-        "_rate", balanced_rate(F.col("_source_size").cast("double"), F.col("_target"), most)
-    ).withColumn("_slices", F.ceil(F.col("_docs") / RANKED_TOGETHER))
-    joined = sizes.join(rates, same(sizes, rates, ["_source"])).drop(rates["_source"])
-    within = Window.partitionBy("_source", F.pmod(F.xxhash64("_id", "_text"), F.col("_slices"))).orderBy(
-        F.desc("_size"), "_id", "_text"
+    ranked = numbered(sizes.orderBy("_source", F.desc("_size"), "_id", "_text"), "_rank", 0)
+    levels = stored(
+        ranked.groupBy("_source", "_size").agg(F.count(F.lit(1)).alias("_docs"), F.min("_rank").alias("_first")),
+        "mix-levels",
+    )
+    rates = balanced_rates(levels, source_targets(levels, list(weights), share, most), most)
+    longer = Window.partitionBy("_source").orderBy(F.desc("_size")).rowsBetween(Window.unboundedPreceding, -1)
+    rates = rates.withColumn("_rate", F.round(F.col("_rate") * ONE).cast("long"))
+    rates = stored(
+        rates.withColumn("_before", F.coalesce(F.sum(F.col("_docs") * F.col("_rate")).over(longer), F.lit(0))),
+        "mix-rates",
     )
-    ranked = stored(joined.withColumn("_rank", F.row_number().over(within)), "mix-ranks")
 
-    def copies(offset: Column) -> Column:
-        upto = F.floor(F.col("_rate") * F.col("_rank") + offset)
-        before = F.floor(F.col("_rate") * (F.col("_rank") - 1) + offset)
-        return F.least(upto - before, F.lit(most)).cast("int")
+    def copies(start: Column, count: Column, offset: Column) -> Column:
+        """Whole copies that ``count`` documents get, from the ``start``-th of their level on."""
+        upto = F.col("_before") + offset + F.col("_rate") * start
+        return F.shiftright(upto + F.col("_rate") * count, ONE_BITS) - F.shiftright(upto, ONE_BITS)
 
-    offsets = [(k + 0.5) / OFFSETS for k in range(OFFSETS)]
-    sums = ranked.groupBy("_source").agg(
+    offsets = [(2 * k + 1) * ONE // (2 * OFFSETS) for k in range(OFFSETS)]
+    sums = rates.groupBy("_source").agg(
         F.first("_target").alias("_target"),
-        *[F.sum(F.col("_size") * copies(F.lit(x))).alias(f"_{k}") for k, x in enumerate(offsets)],
+        *[F.sum(F.col("_size") * copies(F.lit(0), F.col("_docs"), F.lit(x))).alias(f"_{k}") for k, x in enumerate(offsets)],
     )
     misses = F.array(*[F.struct(F.abs(F.col(f"_{k}") - F.col("_target")), F.lit(x).alias("at")) for k, x in enumerate(offsets)])
-    chosen = stored(sums.select("_source", F.array_min(misses)["at"].alias("_offset")), "mix-offsets")
-    return ranked.join(chosen, same(ranked, chosen, ["_source"])).select(
+    chosen = sums.select("_source", F.array_min(misses)["at"].alias("_offset"))
+    plan = stored(rates.join(chosen, same(rates, chosen, ["_source"])).drop(chosen["_source"]), "mix-plan")
+    return ranked.join(plan, same(ranked, plan, ["_source", "_size"])).select(
         F.col("_id").alias("id"),
         F.col("_text").alias("text_hash"),
-        F.col("_size").alias("size"),
+        ranked["_size"].alias("size"),
         F.col("_source_size").alias("source_size"),
         F.col("_target").alias("target"),
-        copies(F.col("_offset")).alias("copies"),
+        copies(F.col("_rank") - F.col("_first"), F.lit(1), F.col("_offset")).cast("int").alias("copies"),
     )
 
 

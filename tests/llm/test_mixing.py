@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from starloom.llm import mixing
@@ -42,6 +44,33 @@ def test_targets_and_copies(spark):
     assert sorted(map(tuple, mix)) == sorted(map(tuple, mixing.mix_sources(corpus(spark)).collect()))
 
 
+def even_rates(sizes, target, most):
+    """Copies of each document by size, by bisection: the most even rates that meet the target."""
+    low, high = -1.0, 1.0  # per word
+    for _ in range(200):
+        m = (low + high) / 2
+        rates = {z: most / (1 + math.exp(max(-700, min(700, -m * z)))) for z in sizes}
+        low, high = (m, high) if sum(z * rates[z] for z in sizes) < target else (low, m)
+    return rates
+
+
+def test_rates_equal_a_plain_solver(spark):
+    rows = [(i, "w " * (1 + i * i % 97 + (5000 if i == 30 else 0)), "abc"[i % 3]) for i in range(600)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), most=3).collect()
+    source = {i: s for i, _, s in rows}
+    for name in "abc":
+        docs = [r for r in mix if source[r["id"]] == name]
+        target = docs[0]["target"]
+        assert sum(r["size"] for r in docs) == docs[0]["source_size"]
+        rates = even_rates([r["size"] for r in docs], target, 3)
+        # Systematic sampling gives each document its rate, rounded down or up, and each run of sizes its sum.
+        assert all(math.floor(rates[r["size"]] - 0.01) <= r["copies"] <= math.ceil(rates[r["size"]] + 0.01) for r in docs)
+        expected = got = 0.0
+        for r in sorted(docs, key=lambda r: -r["size"]):
+            expected, got = expected + rates[r["size"]], got + r["copies"]
+            assert abs(expected - got) < 1.1
+
+
 def test_taken_rows_follow_the_decisions(spark):
     docs = corpus(spark, 60)
     mix = mixing.mix_sources(docs)
