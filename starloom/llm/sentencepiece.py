@@ -45,6 +45,12 @@ class Codec:
             raise ValueError("only models whose pieces hold no line break, and spaces only in front, can be split")
         self._after_break = len(self.model.encode("\n"))
         self._fits: dict[tuple[str, str], bool] = {}
+        self.checked = lru_cache(maxsize=1)(self._checked)  # copies of a document follow each other
+
+    def _checked(self, text: str) -> tuple[list[int], bool]:
+        """Ids of ``text``, and whether they decode to it."""
+        ids = self.encode(text)
+        return ids, self.decode(ids) == text
 
     def encode(self, text: str, inside: bool = False) -> list[int]:
         """Ids of ``text``; ``inside`` leaves out the space that is set before the start of a document."""
@@ -162,20 +168,19 @@ def encode_documents(
     giant = F.coalesce(F.length("text") > chunk, F.lit(False))
 
     def encode(doc, text_hash, text):
-        coder, text = codec(model), text or ""
-        ids = coder.encode(text)
-        yield doc, text_hash, ids, coder.decode(ids) == text
+        yield doc, text_hash, *codec(model).checked(text or "")
 
     def split(doc, text_hash, text):
-        coder, text = codec(model), " " + text  # the space that is set before the start of a document
-        margin = coder.longest
+        text, margin = " " + text, codec(model).longest  # the space that is set before the start of a document
         cuts = [*range(0, len(text) - margin, chunk), len(text)]
         for part, (left, right) in enumerate(zip(cuts, cuts[1:])):
             begin = max(0, left - margin)
-            window = text[begin : right + margin]
-            matrix = coder.transfer(window, left - begin, right - begin)
-            ends = [begin + b for _, b in coder.across(window, right - begin)] if right < len(text) else [len(text)]
-            yield doc, text_hash, part, begin, window, matrix.tolist(), ends
+            yield doc, text_hash, part, begin, text[begin : right + margin], left - begin, right - begin
+
+    def measure(doc, text_hash, part, begin, window, left, right):
+        coder = codec(model)
+        ends = [b for _, b in coder.across(window, right)] if right < len(window) else [right]
+        yield doc, text_hash, part, begin, window, coder.transfer(window, left, right).tolist(), [begin + b for b in ends]
 
     def scan(doc, text_hash, parts):
         begin = 0
@@ -191,9 +196,15 @@ def encode_documents(
 
     whole = map_rows(rows.where(~giant), encode, f"{key}, ids array<int>, restored boolean", at_once=256)
     giants = rows.where(giant)
+    windows = map_rows(
+        giants.groupBy("id", "text_hash").agg(F.first("text").alias("text")), split,
+        f"{key}, part int, offset int, text string, begin int, end int", at_once=64,
+    )
+    # A set number of tasks: the rows are few and small, but each takes long.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = stored(
         map_rows(
-            giants.groupBy("id", "text_hash").agg(F.first("text").alias("text")), split,
+            windows.repartition(tasks, "id", "text_hash", "part"), measure,
             f"{key}, part int, offset int, text string, matrix array<array<double>>, ends array<int>", at_once=64,
         ),
         "pieces-chunks",
