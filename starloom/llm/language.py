@@ -83,6 +83,16 @@ def fit_languages(docs: DataFrame, text_col: str, label_col: str, sample: int =
     return names, np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
+def main_language(label: Column) -> Column:
+    """Language code of a label such as ``de``, ``DE-at`` or ``de_CH.utf8``; null if it holds none.
+
+    Codes have two or three letters, so misspelt and made-up labels cannot add
+    languages without bound.
+    """
+    code = F.regexp_extract(F.lower(F.trim(label)), r"^([a-z]{2,3})(?![a-z0-9])", 1)
+    return F.when(code != "", code)
+
+
 def _agrees(claim: Column, names: list[str], trust: float) -> Column:
     """Log likelihood, by language, of a claimed language that is right with probability ``trust``; no claim says nothing."""
     right, wrong = float(np.log(trust)), float(np.log((1 - trust) / max(1, len(names) - 1)))
@@ -112,7 +122,7 @@ def identify_languages(
     """``(id, text_hash, language, probability, kept)`` for each row of ``docs``.
 
     ``declared_col`` labels the sample that the text model is fitted on and is
-    evidence for its own document. ``suffix`` may give the language that the
+    evidence for its own document; only its language code counts, not the region. ``suffix`` may give the language that the
     address's country suffix stands for. A document is kept if its language is
     among ``wanted`` (default: all) and has at least ``least_probability``. Text without a
     letter, null or empty text has no language and is not kept. Null
@@ -124,7 +134,7 @@ def identify_languages(
     host = F.col(host_col).cast("string") if host_col else F.lit(None).cast("string")
     read = docs.select(
         F.col(id_col).alias("id"), text_key(text_col).alias("text_hash"), F.col(text_col).alias("text"),
-        F.lower(label).alias("declared"), host.alias("host"),
+        main_language(label).alias("declared"), host.alias("host"),
         (F.lit(None).cast("string") if suffix is None else F.lower(suffix)).alias("suffix"),
     )
     id_type = docs.schema[id_col].dataType.simpleString()

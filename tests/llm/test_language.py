@@ -52,3 +52,10 @@ def test_rare_languages_and_frequent_copies(spark):
     found = language.identify_languages(docs)
     assert {tuple(r) for r in found.where("id >= 30000").select("language", "kept").collect()} == {("pl", True)}
     assert found.where("id < 30000 and language = 'en'").count() == 30_000
+
+
+def test_labels_count_by_their_language_code(spark):
+    labels = ["de", " DE-at", "de_CH.utf8", "deutsch", "x", "", None, "d3", "gsw-CH"]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(labels)], "id int, label string")
+    got = [r["code"] for r in rows.orderBy("id").select(language.main_language(F.col("label")).alias("code")).collect()]
+    assert got == ["de", "de", "de", None, None, None, None, None, "gsw"]
