@@ -16,7 +16,7 @@ from starloom.plans.enrich import enrich_sales
 from starloom.plans.lenient import lenient_star
 from starloom.schemas import RAW_FIELDS, STG_VENTAS_FIELDS
 from starloom.sources import jdbc
-from starloom.sources.files import read_report, read_sales_csv, write_report
+from starloom.sources.files import read_positional_csv, read_report, read_sales_csv, write_report
 
 from .test_clean import raw_rows
 
@@ -96,6 +96,29 @@ def test_database_table_lookup(spark):
         jdbc.read_table(spark, "jdbc:derby:memory:absent", "a", jdbc.DERBY_DRIVER)
 
 
+def test_query_is_read_in_ranges(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    rows = [(i * i, f"row {i}") for i in range(40)] + [(None, "no number")]
+    table = spark.createDataFrame(rows, "n long, name string").toDF("N", "NAME")
+    table.write.format("jdbc").options(url=url, dbtable="a", driver=jdbc.DERBY_DRIVER).save()
+    query = "SELECT * FROM a"
+    split = jdbc.read_query(spark, url, query, jdbc.DERBY_DRIVER, split_by="n", connections=5)
+    assert split.rdd.getNumPartitions() == 5
+    assert sorted(map(repr, map(tuple, split.collect()))) == sorted(map(repr, rows))
+    none = jdbc.read_query(spark, url, f"{query} WHERE n < 0", jdbc.DERBY_DRIVER, split_by="n")
+    assert none.isEmpty() and none.columns == split.columns
+
+
+@pytest.mark.parametrize("line", ["1,2", "1,2,3,4"])
+def test_prepared_file_with_short_or_long_line_fails(spark, tmp_path, line):
+    (tmp_path / "good.csv").write_text('x,y,z\n1, a ,\n2,"b,\nc",NA\n')
+    read = read_positional_csv(spark, str(tmp_path / "good.csv"), ("a", "b", "c"))
+    assert [tuple(r) for r in read.collect()] == [("1", " a ", ""), ("2", "b,\nc", "NA")]
+    (tmp_path / "bad.csv").write_text(f"x,y,z\n1,2,3\n{line}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_positional_csv(spark, str(tmp_path / "bad.csv"), ("a", "b", "c")).collect()
+
+
 def test_database_keeps_its_own_numbers(spark):
     # Invented sales; the second star numbers its product and country otherwise.
     from .test_reports import fact, star_of
