@@ -590,6 +590,22 @@ def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_to_strict_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts of the strict star that is loaded from raw files by way of prepared deliveries.
+
+    Later calls prepare only new files. Where old files or the country reference
+    were changed, a new version of the star is built; customers keep their ids.
+    """
+    from starloom.plans.prepared import PreparedWarehouse
+
+    with _LOAD_LOCK:
+        folder = wh.warehouse_dir(spark, "prepared", data_dir)
+        for version in count(1):
+            store = PreparedWarehouse(spark, f"{folder}/{version}", f"{folder}/customer-ids")
+            if store.load(raw_sales(spark, data_dir), read_source(spark, data_dir, "stg_regiones")):
+                return store.facts()
+
+
 # -- analytics --------------------------------------------------------------------
 
 

@@ -575,7 +575,7 @@ def described_facts(star: Star) -> DataFrame:
     """:func:`staged_fact_rows` with the current attributes of product, customer and region."""
     p = star.dim_producto.select("productcode", "productline", "msrp")
     c = star.dim_cliente.select("cliente_id", "nombre", "ciudad")
-    r = star.dim_pais_region.select("country_normalized", "region")
+    r = star.dim_pais_region.select("country_normalized", "region", "subregion")
     facts = staged_fact_rows(star).join(p, "productcode", "left").join(c, "cliente_id", "left")
     return facts.join(r, "country_normalized", "left")
 
