@@ -73,9 +73,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repetition figures of every document, and whether it keeps enough text of its own."""
+    """Repetition figures of every document, whether it keeps enough text of its own, and a digest of that text."""
     rules = quality.quality_rules(_table(spark, data_dir, "documents"))
-    return rules.withColumnRenamed("id", "doc_id").drop("text_hash")
+    return rules.withColumnRenamed("id", "doc_id").withColumn("own_sha256", F.sha2("own_text", 256)).drop("text_hash", "own_text")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,19 @@ def repeated_words(words: list) -> int:
     return total
 
 
+def line_key(parts: list[bytes]) -> int:
+    """Hash of a normalised line, given as its words."""
+    return xxhash.xxh64_intdigest(_NUMBER.sub(b"0", b" ".join(parts).lower())) - 2**63
+
+
+def without_lines(text: str, keys: set[int]) -> str:
+    """``text`` without the lines whose :func:`line_key` is among ``keys``; all others stay as they are."""
+    if not keys:
+        return text
+    lines = ((line, line.encode().split()) for line in text.split("\n"))
+    return "\n".join(line for line, parts in lines if not parts or line_key(parts) not in keys)
+
+
 def document_features(text: str) -> tuple[tuple[int, ...], list[tuple[int, int]]]:
     """The figures named in ``_FEATURES``, and ``(hash, words)`` of each distinct normalised line.
 
@@ -55,7 +68,7 @@ def document_features(text: str) -> tuple[tuple[int, ...], list[tuple[int, int]]
         if parts:
             repeats += line in seen
             seen.add(line)
-            key = xxhash.xxh64_intdigest(_NUMBER.sub(b"0", b" ".join(parts).lower())) - 2**63
+            key = line_key(parts)
             lines[key] = lines.get(key, 0) + len(parts)
     return (len(words), chars, symbols, repeats, repeated_words(words)), list(lines.items())
 
@@ -68,7 +81,7 @@ def quality_rules(
     least_documents: int = 20,
     own_words: float = 0.3,
 ) -> DataFrame:
-    """``(id, text_hash, features, base_failed, n_common_words, kept)`` for each row of ``docs``.
+    """``(id, text_hash, features, base_failed, n_common_words, kept, own_text)`` for each row of ``docs``.
 
     ``base_failed`` holds for fewer than 50 words, or with over half of the
     words in repeated windows. A line is common if more than
@@ -76,7 +89,8 @@ def quality_rules(
     host is, since a large host may have many templates. Copies of a text
     count once, so being copied does not make a text common, but copies with
     small changes count each. A document is kept if it passes and at least
-    ``own_words`` of its words are outside common lines. Null
+    ``own_words`` of its words are outside common lines. ``own_text`` is the
+    text without its common lines, also where the document is rejected. Null
     text is empty; a null host is a host of its own; repeated rows each get
     the same verdict. Other columns of ``docs`` are not read.
     """
@@ -106,18 +120,31 @@ def quality_rules(
         .select(F.struct("id", "text_hash", "host").alias("_key"), F.struct("host", "l.line").alias("_line"), "l.words")
         .join(common, "_line")
         .groupBy("_key", "_line").agg(F.first("words").alias("words"))
-        .groupBy("_key").agg(F.sum("words").alias("n_common_words"))
+        .groupBy("_key").agg(F.sum("words").alias("n_common_words"), F.collect_list("_line.line").alias("common"))
     )
     lost = stored(lost, "quality-lost")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     n_common = F.coalesce("n_common_words", F.lit(0).cast("long"))
-    return (
+    verdicts = (
         rows.drop("lines")
         .withColumn("_key", F.struct("id", "text_hash", "host"))
+        .dropDuplicates(["_key"])
         .join(lost, "_key", "left")
         .select(
-            "id", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+            "_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             failed.alias("base_failed"), n_common.alias("n_common_words"),
-            (~failed & (F.col("n_words") - n_common >= own_words * F.col("n_words"))).alias("kept"),
+            (~failed & (F.col("n_words") - n_common >= own_words * F.col("n_words"))).alias("kept"), "common",
         )
     )
+    key = F.struct(F.col(id_col).alias("id"), text_key(text_col).alias("text_hash"), F.col(host_col).alias("host"))
+    texts = docs.select(key.alias("_key"), F.col(text_col).alias("_text")).join(verdicts, "_key")
+
+    def own_text(*values):
+        *figures, common, text = values
+        yield *figures, without_lines(text or "", set(common or ()))
+
+    return map_rows(
+        texts.select("_key.id", "_key.text_hash", *verdicts.drop("_key", "common").columns, "common", "_text"),
+        own_text,
+        f"id {id_type}, text_hash long, {_FEATURES}, base_failed boolean, n_common_words long, kept boolean, own_text string",
+    )
