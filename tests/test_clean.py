@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from starloom.operators.clean import clean_sales, dedup_keep_first
+from pyspark.sql import functions as F
+from starloom.functions.dates import lenient_timestamp
+from starloom.functions.numbers import grain_number, lenient_double, wide_integer
+from starloom.operators.clean import clean_rows, clean_sales, dedup_keep_first
 from starloom.schemas import RAW_FIELDS
 
 COLS = ("batch_id", "line_no", "source_file", "landed_at") + RAW_FIELDS
@@ -62,3 +65,33 @@ def test_dedup_keeps_first_line_in_file_order(spark):
     ]
     got = {tuple(r) for r in dedup_keep_first(raw_rows(spark, rows)).collect()}
     assert got == {(7, 1, 1, 9), (None, None, 1, 3)}
+
+
+def test_each_order_date_is_read_once(spark):
+    raw = spark.range(3).select(F.col("id").alias("batch_id"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("orderdate"))
+    plan = clean_rows(raw, per_batch=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_make_timestamp_ntz") == 1
+
+
+def test_dates_and_numbers_with_and_without_whitespace(spark):
+    # Made-up texts; each is read alone and between white space.
+    dates = {
+        "2/29/2024 7:05": "2024-02-29 07:05:00", "2/29/2023 7:05": None, "12/31/2023": "2023-12-31 00:00:00",
+        "2023-1-5": "2023-01-05 00:00:00", "2023-1-5 1:02:60": "2023-01-05 01:03:00", "13/1/2023 1:00": None, "NA": None,
+    }
+    numbers = {"+1.50": 1.5, ".5": 0.5, "1e5": 0.0, "NaN": 0.0, "7.": 7.0}
+    pads = ("", " ", "\t", "\u00a0")
+    for texts, read in ((dates, lambda c: lenient_timestamp(c).cast("string")), (numbers, lenient_double)):
+        rows = [(a + t + b, want) for t, want in texts.items() for a in pads for b in pads]
+        df = spark.createDataFrame(rows, f"t string, want {'string' if texts is dates else 'double'}")
+        assert df.select("t", "want", read("t").alias("got")).where("NOT (want <=> got)").collect() == []
+
+
+def test_grains_of_64_bits_and_more(spark):
+    # Made-up order numbers around the largest 64-bit one.
+    texts = {
+        "007": (7, None), "-7": (-7, None), "9223372036854775807": (2**63 - 1, None), "9223372036854775808": (-(2**63), "9223372036854775808"),
+        " +00000000000000000000012 ": (12, None), "1.0": (None, None),
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", grain_number("t"), wide_integer("t"))
+    assert {r[0]: (r[1], r[2]) for r in df.collect()} == texts
