@@ -101,3 +101,10 @@ def test_stage_copies_survive_a_rerun_and_runs_without_clean_rows(raw, tmp_path)
     assert counts == {"dim_fecha": 4, "dim_producto": 2, "dim_cliente": 3, "dim_pais_region": 2, "fact_ventas": 4}
     again = {r.tabla: r.filas for r in etl.end_to_end(spark, raw, f"{root}/whole").collect()}
     assert again == counts
+
+
+@pytest.mark.parametrize("report", [diagnostics.raw_eda_summary])
+def test_lines_are_grouped_without_their_texts(spark, report):
+    plan = report(raw_rows(spark, LINES))._jdf.queryExecution().optimizedPlan().toString()
+    groups = [step for step in plan.splitlines() if "Aggregate" in step]
+    assert groups and not any("productline" in step for step in groups)
