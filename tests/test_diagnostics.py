@@ -103,7 +103,7 @@ def test_stage_copies_survive_a_rerun_and_runs_without_clean_rows(raw, tmp_path)
     assert again == counts
 
 
-@pytest.mark.parametrize("report", [diagnostics.raw_eda_summary])
+@pytest.mark.parametrize("report", [diagnostics.raw_eda_summary, diagnostics.resent_line_changes])
 def test_lines_are_grouped_without_their_texts(spark, report):
     plan = report(raw_rows(spark, LINES))._jdf.queryExecution().optimizedPlan().toString()
     groups = [step for step in plan.splitlines() if "Aggregate" in step]
