@@ -8,10 +8,11 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import types as T
 
-from starloom.operators.checks import star_integrity_report
+from starloom.operators.checks import check_foreign_keys, star_integrity_report
 from starloom.operators.star import Star
 from starloom.plans import reports
 from starloom.schemas import STAR_SCHEMAS
+from starloom.sources.warehouse import stored
 
 
 def star_of(spark, **tables) -> Star:
@@ -133,3 +134,21 @@ def test_integrity_report_counts_each_broken_rule(spark):
         ("dim_fecha", "range"), ("dim_producto", "unique"), ("dim_cliente", "not_null"), ("dim_pais_region", "bounds"),
         ("fact_ventas", "foreign_key"),
     }
+
+
+def test_facts_meet_only_absent_keys(spark):
+    # In this invented star one fact has no product and another no customer key.
+    day = dt.date(2023, 1, 1)
+    star = star_of(
+        spark,
+        dim_fecha=[(20230101, day, 2023, 1, 1, "January", 1, 7, "Sunday")],
+        dim_producto=[(1, "P1")],
+        dim_cliente=[("A", "A")],
+        dim_pais_region=[(1, "Spain", None, None, None, None, "ES", "ESP")],
+        fact_ventas=[fact(n, 1, 20230101, p, c, 1, 1, "1.00", "Shipped", "Small") for n, p, c in ((1, 1, "A"), (2, 2, "A"), (3, 1, None))],
+    )
+    tables = {name: stored(table, f"keys-{name}") for name, table in star.tables().items()}
+    found = check_foreign_keys(Star(**tables))
+    assert found.first().violations == 2
+    dimensions = {file for name, table in tables.items() if name != "fact_ventas" for file in table.inputFiles()}
+    assert not dimensions & set(found.inputFiles())
