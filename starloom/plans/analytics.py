@@ -13,16 +13,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.star import Star
+from starloom.sources.warehouse import stored
 
 
 def rfm_features(star: Star) -> DataFrame:
-    """Per customer: days since the last order (to the latest order date), orders and sales."""
+    """Per customer: days since the last order (to the latest order date), orders and sales.
+
+    The customers are stored, as models read them many times.
+    """
     f = star.fact_ventas
-    per = f.groupBy("cliente_id").agg(
+    per = stored(f.groupBy("cliente_id").agg(
         F.max("fecha_key").alias("_last"),
         F.count_distinct("ordernumber").alias("frequency"),
         F.coalesce(F.sum("sales"), F.lit(0)).cast("double").alias("monetary"),
-    )
+    ), "customer-figures")
     as_date = F.to_date(F.col("_last").cast("string"), "yyyyMMdd")
     latest = per.agg(F.max("_last")).first()[0]
     ref = F.to_date(F.lit(str(latest)), "yyyyMMdd")

@@ -9,7 +9,7 @@ import pytest
 
 from starloom.operators.clean import clean_sales
 from starloom.operators.star import Star
-from starloom.plans import compare, customers, profiles, reports
+from starloom.plans import analytics, compare, customers, profiles, reports
 from starloom.plans.lenient import lenient_star
 from starloom.schemas import CLEAN_COLUMNS
 from starloom.sources.warehouse import stored
@@ -151,3 +151,7 @@ def test_every_planted_difference_is_found(star):
     assert found(star, changed) == planted
     assert found(changed, star) == {(t, k, "extra" if d == "missing" else d, c) for t, k, d, c in planted}
     assert found(star, star) == set()
+
+
+def test_segments_read_the_facts_once(star):
+    assert not set(star.fact_ventas.inputFiles()) & set(analytics.rfm_features(star).inputFiles())
