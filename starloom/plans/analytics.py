@@ -89,16 +89,17 @@ def dealsize_classifier(star: Star, seed: int = 11) -> DataFrame:
     """Train a multinomial logistic regression for deal size and report held-out accuracy.
 
     Features: log quantity, log unit price and the product line (one-hot).
-    Rows split 80/20 by a hash of the grain, so the split is stable.
+    Rows split 80/20 by a hash of the grain, so the split is stable. They are
+    joined and stored once, as every step of the model reads them again.
     """
     f = star.fact_ventas.join(star.dim_producto.select("producto_key", "productline"), "producto_key", "left")
-    rows = f.select(
+    rows = stored(f.select(
         "dealsize",
         F.log1p(F.abs(F.coalesce(F.col("quantityordered"), F.lit(0)).cast("double"))).alias("_q"),
         F.log1p(F.abs(F.coalesce(F.col("priceeach"), F.lit(0)).cast("double"))).alias("_p"),
         F.coalesce("productline", F.lit("UNKNOWN")).alias("_line"),
         (F.abs(F.xxhash64("ordernumber", "orderlinenumber")) % 5 == 0).alias("_test"),
-    ).where("dealsize <> 'UNKNOWN'")
+    ).where("dealsize <> 'UNKNOWN'"), "dealsize-rows")
     fitted = []
     train, test = rows.where(~F.col("_test")), rows.where(F.col("_test"))
     for step in (

@@ -155,3 +155,7 @@ def test_every_planted_difference_is_found(star):
 
 def test_segments_read_the_facts_once(star):
     assert not set(star.fact_ventas.inputFiles()) & set(analytics.rfm_features(star).inputFiles())
+
+
+def test_classifier_reads_the_facts_once(star):
+    assert not set(star.fact_ventas.inputFiles()) & set(analytics.dealsize_classifier(star).inputFiles())
