@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.star import Star
-from starloom.sources.warehouse import stored
+from starloom.sources.warehouse import numbered, stored
+
+#: Customers whose rests one task makes: a few seconds of work.
+CUSTOMERS_PER_TASK = 2000
 
 #: Sketches of 2**12 registers estimate distinct counts with a standard error of 1.6 %.
 SKETCH_BITS = 12
@@ -34,13 +37,18 @@ def similar_customers(star: Star) -> DataFrame:
     Two texts that near have a common rest after at most two removals from
     each. Customers meet only where such a rest is equal, so a popular city or
     name brings nobody together, and the distance of those who meet is checked.
-    A key of ``n`` characters has about ``n * n / 2`` rests.
+    A key of ``n`` characters has about ``n * n / 2`` rests, so rests carry the
+    number of their customer, not its text.
     """
     lines = star.fact_ventas.groupBy("cliente_id").agg(F.count(F.lit(1)).alias("lines"))
-    keys = star.dim_cliente.select("cliente_id").distinct()
-    rests = stored(keys.select("cliente_id", F.explode(shortened(F.col("cliente_id"))).alias("rest")), "customer-rests")
-    a, b = (rests.select("rest", F.col("cliente_id").alias(f"customer_{side}")) for side in "ab")
-    pairs = a.join(b, "rest").where("customer_a < customer_b").select("customer_a", "customer_b").distinct()
+    keys = stored(numbered(star.dim_cliente.select("cliente_id").distinct(), "number", 0), "customer-numbers")
+    dealt = keys.repartition(keys.count() // CUSTOMERS_PER_TASK + 1, "number")
+    rests = stored(dealt.select("number", F.explode(shortened(F.col("cliente_id"))).alias("rest")), "customer-rests")
+    one, other = rests.withColumnRenamed("number", "one"), rests.withColumnRenamed("number", "other")
+    pairs = one.join(other, "rest").where("one < other").select("one", "other").distinct()
+    for side in ("one", "other"):
+        pairs = pairs.join(keys.select(F.col("number").alias(side), F.col("cliente_id").alias(f"{side}_id")), side)
+    pairs = pairs.select(F.least("one_id", "other_id").alias("customer_a"), F.greatest("one_id", "other_id").alias("customer_b"))
     near = pairs.withColumn("edits", F.levenshtein("customer_a", "customer_b", 2)).where("edits BETWEEN 1 AND 2")
     for side in "ab":
         counts = lines.select(F.col("cliente_id").alias(f"customer_{side}"), F.col("lines").alias(f"lines_{side}"))

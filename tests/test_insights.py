@@ -159,3 +159,12 @@ def test_segments_read_the_facts_once(star):
 
 def test_classifier_reads_the_facts_once(star):
     assert not set(star.fact_ventas.inputFiles()) & set(analytics.dealsize_classifier(star).inputFiles())
+
+
+def test_customer_rests_carry_numbers_and_come_from_many_tasks(star, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(customers, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    monkeypatch.setattr(customers, "CUSTOMERS_PER_TASK", 50)
+    customers.similar_customers(star)
+    rests = kept["customer-rests"]
+    assert set(dict(rests.dtypes).values()) == {"bigint"} and len(rests.inputFiles()) > 1
