@@ -240,10 +240,9 @@ def stateless_checks(cust: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def _unknown_refs(refs: DataFrame, own: DataFrame, first_listing: DataFrame) -> DataFrame:
-    """Deliveries with a sale naming an id that neither the delivery nor an earlier accepted one lists."""
-    r = refs.join(own, ["delivery_id", "_id"], "left_anti")
-    r = r.join(first_listing, "_id", "left")
+def _unknown_refs(refs: DataFrame, first_listing: DataFrame) -> DataFrame:
+    """Deliveries with a sale naming an id of ``refs`` that no earlier accepted delivery lists."""
+    r = refs.join(first_listing, "_id", "left")
     return r.where(F.col("_first").isNull() | (F.col("_first") >= F.col("delivery_id"))).select("delivery_id").distinct()
 
 
@@ -277,13 +276,19 @@ def check_rows(cust: DataFrame, sales: DataFrame, stored_ids: DataFrame | None =
     if stored_ids is not None:
         base = base.unionByName(stored_ids.select(F.col("_id").cast("int")))
     base = base.distinct().select("_id", F.lit(-(2**62)).cast("bigint").alias("_first"))
+    # Ids that the sale's own delivery lists are known whatever else loads. Only the others, and who lists
+    # them, are looked at again each time a delivery is rejected.
+    refs = _materialize(refs.join(own, ["delivery_id", "_id"], "left_anti"))
+    named = refs.select("_id").distinct()
+    own = _materialize(own.join(named, "_id", "left_semi"))
+    base = _materialize(base.join(named, "_id", "left_semi"))
 
     candidates = ids.join(fails.select("delivery_id").distinct(), "delivery_id", "left_anti")
     candidates = _materialize(candidates)
     while True:
         listing = own.join(candidates, "delivery_id", "left_semi").groupBy("_id").agg(F.min("delivery_id").alias("_first"))
         first_listing = base.unionByName(listing).groupBy("_id").agg(F.min("_first").alias("_first"))
-        unknown = _unknown_refs(refs, own, first_listing).join(candidates, "delivery_id", "left_semi")
+        unknown = _unknown_refs(refs, first_listing).join(candidates, "delivery_id", "left_semi")
         unknown = _materialize(unknown)
         if unknown.isEmpty():
             break
@@ -291,7 +296,7 @@ def check_rows(cust: DataFrame, sales: DataFrame, stored_ids: DataFrame | None =
 
     listing = own.join(candidates, "delivery_id", "left_semi").groupBy("_id").agg(F.min("delivery_id").alias("_first"))
     first_listing = base.unionByName(listing).groupBy("_id").agg(F.min("_first").alias("_first"))
-    unknown_all = _unknown_refs(refs, own, first_listing).select("delivery_id", F.lit("unknown_customer").alias("check"))
+    unknown_all = _unknown_refs(refs, first_listing).select("delivery_id", F.lit("unknown_customer").alias("check"))
     checks = fails.unionByName(unknown_all).distinct()
     return DeliveryOutcome(checks=checks, accepted=candidates)
 

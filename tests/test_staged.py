@@ -157,3 +157,20 @@ def test_middle_delivery_belongs_to_the_first_half(spark):
     assert staged.middle_delivery(ids, ids) == 3
     assert staged.middle_delivery(ids.where("delivery_id > 1"), ids.limit(0)) == 3
     assert staged.middle_delivery(ids.limit(0), ids.limit(0)) is None
+
+
+def test_only_names_from_other_deliveries_are_followed(spark, monkeypatch):
+    # Invented: delivery 3 names a customer nobody lists, and delivery 4 one that only delivery 3 lists.
+    clientes = frame(spark, "delivery_id", STG_CLIENTES_FIELDS, [
+        dict(delivery_id=d, line_no=2, cliente_id=str(d), nombre="N", ciudad="C", pais="P") for d in (1, 2, 3)
+    ])
+    sales = [(1, 1), (2, 2), (2, 1), (3, 9), (4, 3)]
+    ventas = frame(spark, "delivery_id", STG_VENTAS_FIELDS, [
+        dict(delivery_id=d, line_no=n, ordernumber=str(n), orderlinenumber="1", orderdate="2/23/2003 0:00", productcode="P1", cliente_id=str(c))
+        for n, (d, c) in enumerate(sales, 2)
+    ])
+    followed, unknown_refs = [], staged._unknown_refs
+    monkeypatch.setattr(staged, "_unknown_refs", lambda refs, *known: followed.append(refs.count()) or unknown_refs(refs, *known))
+    checks = staged.delivery_checks(ventas, clientes).checks
+    assert {tuple(r) for r in checks.collect()} == {(3, "unknown_customer"), (4, "unknown_customer")}
+    assert set(followed) == {3}
