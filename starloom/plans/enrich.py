@@ -45,7 +45,8 @@ def enrich_sales(raw: DataFrame, regions: DataFrame, customers: DataFrame) -> Da
         raw.withColumns({"_country": _name("country"), "_nombre": _name("customername"), "_ciudad": _name("city")})
         .withColumn("_pais", F.col("_country"))
         .join(latest, "_country", "left")
-        .join(known, ["_nombre", "_ciudad", "_pais"], "left")
+        # Hashing the customers spares sorting the far wider and more numerous raw lines.
+        .join(known.hint("shuffle_hash"), ["_nombre", "_ciudad", "_pais"], "left")
     )
     added = {c: F.col("_region")[c] for c in STG_REGIONES_FIELDS}
     added["country_normalized"] = F.coalesce(F.col("_region")["country_normalized"], blank_to_null("country"))

@@ -164,3 +164,8 @@ def test_database_is_updated_whole_or_not_at_all(spark, monkeypatch):
     assert update(new) == {"dim_fecha": (0, 0, 1), "dim_producto": (0, 1, 2), "dim_cliente": (0, 0, 1), "dim_pais_region": (0, 0, 1), "fact_ventas": (1, 1, 3)}
     assert star_differences(new, jdbc.read_star(spark, url, jdbc.DERBY_DRIVER)).isEmpty()
     assert {counts[:2] for counts in update(new).values()} == {(0, 0)}
+
+
+def test_customers_are_found_without_sorting_raw_lines(spark, small):
+    tables = [spark.read.parquet(f"{small}/{name}.parquet") for name in ("ventas_raw", "stg_regiones", "stg_clientes")]
+    assert "ShuffledHashJoin" in enrich_sales(*tables)._jdf.queryExecution().executedPlan().toString()
