@@ -15,7 +15,7 @@ from starloom.plans.compare import star_differences
 from starloom.plans.enrich import enrich_sales
 from starloom.plans.lenient import lenient_star
 from starloom.schemas import RAW_FIELDS, STG_VENTAS_FIELDS
-from starloom.sources import jdbc
+from starloom.sources import files, jdbc
 from starloom.sources.files import read_positional_csv, read_report, read_sales_csv, write_report
 
 from .test_clean import raw_rows
@@ -166,6 +166,13 @@ def test_database_is_updated_whole_or_not_at_all(spark, monkeypatch):
     assert {counts[:2] for counts in update(new).values()} == {(0, 0)}
 
 
+def test_long_csv_is_written_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LINES_PER_FILE", 10)
+    path = files.write_csv(spark.range(25).coalesce(1), str(tmp_path / "lines"))
+    assert len(list((tmp_path / "lines").glob("*.csv"))) == 3
+    assert sorted(int(r.id) for r in spark.read.option("header", "true").csv(path).collect()) == list(range(25))
+
+
 def test_customers_are_found_without_sorting_raw_lines(spark, small):
     tables = [spark.read.parquet(f"{small}/{name}.parquet") for name in ("ventas_raw", "stg_regiones", "stg_clientes")]
     assert "ShuffledHashJoin" in enrich_sales(*tables)._jdf.queryExecution().executedPlan().toString()
