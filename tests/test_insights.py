@@ -168,3 +168,16 @@ def test_customer_rests_carry_numbers_and_come_from_many_tasks(star, monkeypatch
     customers.similar_customers(star)
     rests = kept["customer-rests"]
     assert set(dict(rests.dtypes).values()) == {"bigint"} and len(rests.inputFiles()) > 1
+
+
+def test_column_rules_give_up_a_rule_early_where_one_value_breaks_it(spark, monkeypatch):
+    in_full, count = [], profiles._exceptions
+
+    def counted(hashed, rules, one_in):
+        in_full.extend(rules if one_in == 1 else [])
+        return count(hashed, rules, one_in)
+
+    monkeypatch.setattr(profiles, "_exceptions", counted)
+    lines = spark.range(800).selectExpr("'Spain' AS country", "id % 400 AS ordernumber")
+    assert profiles.column_rules(lines).collect() == [("ordernumber", "country", 800, 0)]
+    assert len(in_full) == 1  # not that all orders of a country are one
